@@ -32,8 +32,10 @@ from tillroll.sources.schemas import OPTIONS, RUN_HISTORY, SALES_SUMMARY
 STEPS = ("1_load", "2_features", "2_cache_prefilter", "3_filter", "3_cache",
          "4_join", "5_groupby", "6_window_rank", "7_write")
 
-SUMMARY_ORDER = [F.desc("total_revenue"), F.asc_nulls_first("category"),
-                 F.asc_nulls_first("region"), F.asc_nulls_first("tier")]
+def summary_order() -> list:
+    """Total revenue descending, then category, region and tier ascending, nulls first."""
+    return [F.desc("total_revenue"), F.asc_nulls_first("category"),
+            F.asc_nulls_first("region"), F.asc_nulls_first("tier")]
 
 
 @dataclass(frozen=True)
@@ -190,7 +192,7 @@ class SalesRun:
         rows["4_join"] = self._step("4_join", enriched.count)
 
         summary = self._step("5_groupby",
-                             lambda: sales_summary(enriched).orderBy(*SUMMARY_ORDER).checkpoint(eager=True))
+                             lambda: sales_summary(enriched).orderBy(*summary_order()).checkpoint(eager=True))
         rows["5_groupby"] = summary.count()
 
         top = self._step("6_window_rank",
@@ -200,7 +202,7 @@ class SalesRun:
         out_path = None
         if self.output_dir:
             out_path = f"{self.output_dir.rstrip('/')}/{self.label}/agg"
-            self._step("7_write", lambda: write_single_csv(summary, out_path, SUMMARY_ORDER))
+            self._step("7_write", lambda: write_single_csv(summary, out_path, summary_order()))
 
         self.release()
         total = round(time.perf_counter() - t_start, 3)
@@ -243,6 +245,6 @@ def size_label(rows: int) -> str:
     return str(rows)
 
 
-__all__ = ["STEPS", "SUMMARY_ORDER", "SalesOptions", "SalesRun", "SalesResult", "session_for",
+__all__ = ["STEPS", "summary_order", "SalesOptions", "SalesRun", "SalesResult", "session_for",
            "apply_partitioning", "filtered_sales", "run_record", "read_summary_csv",
            "size_label", "OPTIONS"]
