@@ -55,17 +55,17 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | None = None,
     return reader.csv(path)
 
 
-def data_file_bytes(spark: SparkSession, path: str) -> DataFrame:
-    """Rows and total data-file bytes of a CSV folder, read back in one pass.
+def folder_rows_and_bytes(spark: SparkSession, path: str) -> DataFrame:
+    """One row: CSV records read back from ``path`` and the total size of its data files.
 
-    Each row carries its file's size through the ``_metadata`` column; one size
-    per distinct file is summed.
+    Sizes come from file listings (the binary-file source without its content
+    column), so no file is read twice.
     """
     from pyspark.sql import functions as F
 
-    df = spark.read.options(**CSV_OPTIONS).option("inferSchema", "false").csv(path)
-    per_file = df.select(F.col("_metadata.file_path").alias("f"),
-                         F.col("_metadata.file_size").alias("s"))
-    files = per_file.groupBy("f").agg(F.count(F.lit(1)).alias("rows"), F.max("s").alias("bytes"))
-    return files.agg(F.coalesce(F.sum("rows"), F.lit(0)).cast("long").alias("rows"),
-                     F.coalesce(F.sum("bytes"), F.lit(0)).cast("long").alias("bytes"))
+    rows = spark.read.options(**CSV_OPTIONS).csv(path).agg(F.count(F.lit(1)).alias("rows"))
+    sizes = (spark.read.format("binaryFile").option("pathGlobFilter", "*.csv").load(path)
+             .agg(F.coalesce(F.sum("length"), F.lit(0)).alias("bytes")))
+    bytes_ = sizes.scalar()
+    return rows.select(F.col("rows").cast("long"), bytes_.cast("long").alias("bytes"),
+                       (bytes_ / F.lit(1048576.0)).alias("size_mib"))
