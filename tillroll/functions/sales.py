@@ -78,3 +78,20 @@ def price_bucket(price: str = "price", low_below: float = LOW_BELOW,
 def sale_date(ts: str = "tx_ts") -> Column:
     """Calendar date of a zone-less sale time."""
     return F.to_date(F.col(ts))
+
+
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+
+
+def ntz_as_instant(ts: str) -> Column:
+    """A zone-less time read as UTC wall-clock time, as an instant (for watermarks).
+
+    Watermarks and event-time windows need instants; reading the wall-clock
+    time as UTC keeps hour boundaries where they are whatever the session zone.
+    """
+    return F.timestamp_micros(F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), F.col(ts)))
+
+
+def instant_as_ntz(ts: Column) -> Column:
+    """Inverse of ``ntz_as_instant``."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), F.expr(_EPOCH))

@@ -37,8 +37,12 @@ class VersionedTable:
                 return self.spark.createDataFrame([], _LOG_SCHEMA)
             raise
 
-    def current_version(self) -> int | None:
-        return self.commits().agg(F.max("version")).first()[0]
+    def current_version(self, before: int | None = None) -> int | None:
+        """Highest committed version, or the highest below ``before``."""
+        commits = self.commits()
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
+        return commits.agg(F.max("version")).first()[0]
 
     def notes(self) -> DataFrame:
         """Notes recorded with each committed version (for example merged batch ids)."""
@@ -47,8 +51,9 @@ class VersionedTable:
     def version_path(self, version: int) -> str:
         return f"{self.path}/v={version}"
 
-    def read(self, schema: T.StructType | None = None) -> DataFrame | None:
-        v = self.current_version()
+    def read(self, schema: T.StructType | None = None, before: int | None = None) -> DataFrame | None:
+        """The latest committed version (or the latest below ``before``)."""
+        v = self.current_version(before)
         if v is None:
             if schema is None:
                 return None
@@ -59,10 +64,15 @@ class VersionedTable:
         return reader.format(self.fmt).load(self.version_path(v))
 
     def publish(self, df: DataFrame, notes: list[str] | None = None,
-                partition_by: list[str] | None = None) -> int:
-        """Write ``df`` as the next version and commit it; returns the version number."""
-        current = self.current_version()
-        version = 0 if current is None else current + 1
+                partition_by: list[str] | None = None, version: int | None = None) -> int:
+        """Write ``df`` as a version and commit it; returns the version number.
+
+        Without ``version`` the next number is taken. Writing a given version
+        again (a replayed micro-batch) replaces that version's data.
+        """
+        if version is None:
+            current = self.current_version()
+            version = 0 if current is None else current + 1
         writer = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
