@@ -177,3 +177,14 @@ def variant_equivalence(spark: SparkSession, root: str, cluster: str = "local")
         T.StructField("same_as_baseline", T.BooleanType()),
     ])
     return spark.createDataFrame(rows, schema)
+
+
+def summary_merge(spark: SparkSession, root: str) -> DataFrame:
+    """The stored sales summary after folding in every sale-date batch exactly once."""
+    from tillroll.plans.history import SummaryStore, by_sale_date
+
+    store = SummaryStore(spark, f"{work_dir(spark, 'summary_merge')}/summary")
+    fact = feat.discount_filter(feat.featured(read_table(spark, root, "transactions")))
+    dim = enrich_ops.category_dimension(read_table(spark, root, "category_meta"))
+    store.merge(enrich_ops.enrich(fact, dim, broadcast=True), by_sale_date())
+    return store.summary()

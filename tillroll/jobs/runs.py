@@ -8,7 +8,7 @@ from tillroll.operators import events as ev
 from tillroll.operators import runs as R
 from tillroll.operators import steplog
 from tillroll.session import work_dir
-from tillroll.sources.run_history import append_run_history, read_run_history
+from tillroll.plans.history import HistoryLocation
 from tillroll.sources.schemas import RUN_HISTORY
 from tillroll.sources.tables import read_table
 from tillroll.sources.versioned import VersionedTable
@@ -275,6 +275,9 @@ def history_merge(spark: SparkSession, root: str) -> DataFrame:
 
 def run_history_sink(spark: SparkSession, root: str) -> DataFrame:
     """Run records appended as JSON to a fresh history location, read back."""
-    path = f"{work_dir(spark, 'run_history')}/history"
-    append_run_history(_runs(spark, root), path)
-    return read_run_history(spark, path)
+    location = HistoryLocation(spark, f"{work_dir(spark, 'run_history')}/history")
+    location.append(_runs(spark, root))
+    return location.read()
+
+
+RUN_HISTORY_SINK_SQL = "SELECT * FROM run_history"

@@ -1,8 +1,9 @@
-"""Headered CSV sources and sinks.
+r"""Headered CSV sources and sinks.
 
 Options are fixed on both sides so that a round trip is exact: RFC 4180 quote
-doubling, microsecond timestamps, NaN spelled ``NaN``, and an unquoted empty
-field for null while an empty string is written as ``""``.
+doubling, microsecond timestamps, NaN spelled ``NaN``, null spelled ``\N`` and
+an empty string written as ``""``. (A text value that is exactly ``\N`` reads
+back as null, the usual convention of that spelling.)
 """
 
 from __future__ import annotations
@@ -16,8 +17,7 @@ CSV_OPTIONS = {
     "header": "true",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
-    "emptyValue": '""',
+    "nullValue": "\\N",
     "nanValue": "NaN",
     "timestampNTZFormat": TIMESTAMP_FORMAT,
     "timestampFormat": TIMESTAMP_FORMAT,

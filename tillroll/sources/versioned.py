@@ -77,7 +77,15 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.version_path(version))
+        self.commit(version, notes)
+        return version
+
+    def next_version(self) -> int:
+        current = self.current_version()
+        return 0 if current is None else current + 1
+
+    def commit(self, version: int, notes: list[str] | None = None) -> None:
+        """Publish a version whose data is already complete in ``version_path(version)``."""
         entries = [(version, n) for n in (notes or [None])]
         self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path)
-        return version
