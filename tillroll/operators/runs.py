@@ -56,8 +56,8 @@ def _values(name: str, values: tuple[str, ...]) -> Column:
     return F.explode(F.array(*[F.lit(v) for v in values])).alias(name)
 
 
-def size_order() -> Column:
-    return F.array_position(F.array(*[F.lit(s) for s in SIZES]), F.col("size")).cast("int") - 1
+def size_order(sizes: tuple[str, ...] = SIZES) -> Column:
+    return F.array_position(F.array(*[F.lit(s) for s in sizes]), F.col("size")).cast("int") - 1
 
 
 def grid(variants: DataFrame, sizes: tuple[str, ...] = SIZES,
@@ -79,31 +79,36 @@ def latest_parsed(runs: DataFrame) -> DataFrame:
     return parse_labels(latest_per_label(runs))
 
 
-def _measure_vs_size(runs: DataFrame, variants: DataFrame, measure: str) -> DataFrame:
+def _measure_vs_size(runs: DataFrame, variants: DataFrame, measure: str,
+                     sizes: tuple[str, ...] = SIZES, clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     rec = latest_parsed(runs).where(F.col(measure).isNotNull()).select(
         "size", "cluster", "variant", measure)
-    return (grid(variants).join(rec, on=["variant", "cluster", "size"])
-            .select("cluster", "variant", "size", size_order().alias("size_order"), measure))
+    return (grid(variants, sizes, clusters).join(rec, on=["variant", "cluster", "size"])
+            .select("cluster", "variant", "size", size_order(sizes).alias("size_order"), measure))
 
 
-def time_vs_size(runs: DataFrame, variants: DataFrame) -> DataFrame:
+def time_vs_size(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] = SIZES,
+                 clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     """Total seconds per (cluster, variant, size) where a run with a total exists."""
-    return _measure_vs_size(runs, variants, "total_s")
+    return _measure_vs_size(runs, variants, "total_s", sizes, clusters)
 
 
-def peak_heap_vs_size(runs: DataFrame, variants: DataFrame) -> DataFrame:
+def peak_heap_vs_size(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] = SIZES,
+                      clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     """Peak heap per (cluster, variant, size) where a run with a peak exists."""
-    return _measure_vs_size(runs, variants, "peak_ram_mb")
+    return _measure_vs_size(runs, variants, "peak_ram_mb", sizes, clusters)
 
 
-def focus_table(runs: DataFrame, variant_names: tuple[str, ...]) -> DataFrame:
+def focus_table(runs: DataFrame, variant_names: tuple[str, ...], sizes: tuple[str, ...] = SIZES,
+                clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     """``time_vs_size`` restricted to a fixed list of variants."""
     spark = runs.sparkSession
     names = spark.createDataFrame([(v,) for v in variant_names], "variant string")
-    return time_vs_size(runs, names)
+    return time_vs_size(runs, names, sizes, clusters)
 
 
-def speedup_vs_baseline(runs: DataFrame, variants: DataFrame) -> DataFrame:
+def speedup_vs_baseline(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] = SIZES,
+                        clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     """Baseline total / variant total on the full grid.
 
     Null when the variant's total is missing or zero; a missing baseline counts
@@ -112,18 +117,19 @@ def speedup_vs_baseline(runs: DataFrame, variants: DataFrame) -> DataFrame:
     rec = latest_parsed(runs).select("size", "cluster", "variant", "total_s")
     base = rec.where(F.col("variant") == BASELINE).select(
         "size", "cluster", F.col("total_s").alias("_base"))
-    g = grid(variants).join(rec, on=["variant", "cluster", "size"], how="left").join(
+    g = grid(variants, sizes, clusters).join(rec, on=["variant", "cluster", "size"], how="left").join(
         base, on=["cluster", "size"], how="left")
     speedup = F.when(F.col("total_s").isNull() | (F.col("total_s") == 0), F.lit(None)).otherwise(
         F.try_divide(F.coalesce(F.col("_base"), F.lit(0.0)), F.col("total_s")))
     return g.select("cluster", "variant", "size", speedup.cast("double").alias("speedup"))
 
 
-def step_breakdown(runs: DataFrame, variants: DataFrame, size: str = "3M") -> DataFrame:
+def step_breakdown(runs: DataFrame, variants: DataFrame, size: str = "3M",
+                   clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     """Every variant's nine steps at one size, zero-filled, with running and run totals."""
     rec = latest_parsed(runs).where(F.col("size") == size).select(
         "cluster", "variant", "total_s", "checkpoints")
-    g = grid(variants, sizes=(size,), steps=STEPS).drop("size")
+    g = grid(variants, sizes=(size,), clusters=clusters, steps=STEPS).drop("size")
     j = g.join(rec, on=["cluster", "variant"], how="left")
     elapsed = F.coalesce(F.try_element_at(F.col("checkpoints"), F.col("step")).getField("elapsed_s"),
                          F.lit(0.0))
@@ -136,11 +142,12 @@ def step_breakdown(runs: DataFrame, variants: DataFrame, size: str = "3M") -> Da
 
 
 def heap_by_step(runs: DataFrame, size: str = "3M",
-                 variant_names: tuple[str, ...] = CACHE_VARIANTS) -> DataFrame:
+                 variant_names: tuple[str, ...] = CACHE_VARIANTS,
+                 clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
     """Heap after each known step for a few variants at one size; absent steps omitted."""
     rec = (latest_parsed(runs)
            .where((F.col("size") == size) & F.col("variant").isin(*variant_names))
-           .where(F.col("cluster").isin(*CLUSTERS))
+           .where(F.col("cluster").isin(*clusters))
            .select("cluster", "variant", F.explode("checkpoints").alias("step", "m")))
     return (rec.where(F.col("step").isin(*STEPS) & F.col("m.ram_mb").isNotNull())
             .select("cluster", "variant", step_numbers().alias("step_no"), "step",
