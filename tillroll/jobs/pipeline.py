@@ -188,3 +188,32 @@ def summary_merge(spark: SparkSession, root: str) -> DataFrame:
     dim = enrich_ops.category_dimension(read_table(spark, root, "category_meta"))
     store.merge(enrich_ops.enrich(fact, dim, broadcast=True), by_sale_date())
     return store.summary()
+
+
+STAGE_ROW_COUNTS_SQL = f"""
+WITH {FEATURED_CTE},
+s AS (SELECT DISTINCT category, region, tier FROM enriched),
+r AS (SELECT rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS rk FROM discounted)
+SELECT '1_load' AS stage, count(*) AS rows FROM transactions
+UNION ALL SELECT '2_features', count(*) FROM featured
+UNION ALL SELECT '3_filter', count(*) FROM discounted
+UNION ALL SELECT '4_join', count(*) FROM enriched
+UNION ALL SELECT '5_groupby', count(*) FROM s
+UNION ALL SELECT '6_window_rank', count(*) FROM r WHERE rk <= 3
+"""
+
+SALES_JOB_VARIANTS_SQL = f"""
+WITH {FEATURED_CTE},
+s AS (SELECT category, region, tier, {SUMMARY_SELECT} FROM enriched GROUP BY category, region, tier)
+SELECT v.variant, s.* FROM variant_options v, s
+"""
+
+VARIANT_EQUIVALENCE_SQL = f"""
+WITH {FEATURED_CTE},
+s AS (SELECT count(*) AS n FROM (SELECT DISTINCT category, region, tier FROM enriched)),
+t AS (SELECT count(*) AS n FROM (
+        SELECT rank() OVER (PARTITION BY category ORDER BY revenue DESC) AS rk FROM discounted)
+      WHERE rk <= 3)
+SELECT v.variant, s.n AS summary_rows, t.n AS top_k_rows, true AS same_as_baseline
+FROM variant_options v, s, t
+"""

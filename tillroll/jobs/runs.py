@@ -281,3 +281,70 @@ def run_history_sink(spark: SparkSession, root: str) -> DataFrame:
 
 
 RUN_HISTORY_SINK_SQL = "SELECT * FROM run_history"
+
+
+RUN_RECORDS_SQL = """
+WITH l AS (
+  SELECT * FROM step_log
+  QUALIFY row_number() OVER (PARTITION BY run_id, step ORDER BY ts DESC, line_id DESC) = 1
+),
+r AS (
+  SELECT run_id, arg_max(experiment, (ts, line_id)) AS experiment, max(ts) AS timestamp,
+         round(sum(elapsed_s), 3) AS total_s, max(ram_mb) AS peak_ram_mb,
+         map_from_entries(list({'key': step, 'value': {'elapsed_s': elapsed_s, 'ram_mb': ram_mb}}))
+           AS checkpoints
+  FROM l GROUP BY run_id
+)
+SELECT r.run_id, r.experiment, r.timestamp, r.total_s, r.peak_ram_mb,
+       CASE WHEN v.variant IS NULL THEN NULL ELSE
+         {'cache': v.cache, 'cache_prefilter': v.cache_prefilter, 'broadcast': v.broadcast,
+          'repartition': v.repartition, 'coalesce': v."coalesce", 'aqe': v.aqe} END AS opts,
+       r.checkpoints
+FROM r LEFT JOIN variant_options v
+  ON v.variant = regexp_extract(r.experiment, '^[^_]*_[^_]*_(.*)$', 1)
+ AND len(string_split(r.experiment, '_')) >= 3
+"""
+
+HISTORY_MERGE_SQL = f"""
+WITH recs AS ({RUN_RECORDS_SQL}),
+allrecs AS (SELECT * FROM recs UNION ALL SELECT * FROM run_history)
+SELECT * FROM allrecs
+QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY timestamp DESC, run_id DESC) = 1
+"""
+
+STEP_METRICS_SQL = """
+WITH starts AS (
+  SELECT app_id, job_id, arg_min(job_group, (ts, event_id)) AS step, min(ts) AS start_ts,
+         arg_min(stage_ids, (ts, event_id)) AS stage_ids
+  FROM listener_events
+  WHERE event = 'SparkListenerJobStart' AND job_id IS NOT NULL AND job_group IS NOT NULL
+  GROUP BY app_id, job_id
+),
+ends AS (
+  SELECT app_id, job_id, max(ts) AS end_ts FROM listener_events
+  WHERE event = 'SparkListenerJobEnd' AND job_id IS NOT NULL GROUP BY app_id, job_id
+),
+jobs AS (SELECT s.*, e.end_ts FROM starts s LEFT JOIN ends e USING (app_id, job_id)),
+timing AS (
+  SELECT app_id, step, min(start_ts) AS f, max(end_ts) AS l, count(*) AS n, count(end_ts) AS ne
+  FROM jobs GROUP BY app_id, step
+),
+stage_steps AS (SELECT DISTINCT app_id, step, unnest(stage_ids) AS stage_id FROM jobs),
+stages AS (
+  SELECT app_id, stage_id, max(peak_heap_bytes) AS p FROM listener_events
+  WHERE event = 'SparkListenerStageCompleted' AND stage_id IS NOT NULL GROUP BY app_id, stage_id
+),
+heap AS (
+  SELECT ss.app_id, ss.step, max(st.p) AS p FROM stage_steps ss JOIN stages st USING (app_id, stage_id)
+  GROUP BY ss.app_id, ss.step
+),
+names AS (
+  SELECT app_id, arg_max(app_name, (ts, event_id)) AS experiment FROM listener_events
+  WHERE event = 'SparkListenerApplicationStart' GROUP BY app_id
+)
+SELECT t.app_id, n.experiment, t.step,
+       CASE WHEN t.ne = t.n THEN round((epoch_us(t.l) - epoch_us(t.f)) / 1000.0) / 1000.0 END
+         AS elapsed_s,
+       CAST(round(CAST(CAST(h.p / 1048576.0 AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) AS ram_mb
+FROM timing t LEFT JOIN heap h USING (app_id, step) LEFT JOIN names n USING (app_id)
+"""

@@ -265,3 +265,31 @@ def sampled_sales_summary(spark: SparkSession, root: str, fraction: float = 0.01
     fact = feat.discount_filter(feat.featured(sample))
     return agg.sampled_sales_summary(enrich_ops.enrich_broadcast(fact, _dim(spark, root)), fraction)
 
+
+
+DEDUP_TRANSACTIONS_SQL = """
+SELECT user_id, product_id, quantity, price, discount, category, payment_method, region, tx_ts,
+       min(ingest_ts) AS ingest_ts, count(*) AS copies
+FROM transactions
+GROUP BY user_id, product_id, quantity, price, discount, category, payment_method, region, tx_ts
+"""
+
+UNMATCHED_CATEGORIES_SQL = f"""
+WITH {FEATURED_CTE},
+norm AS (
+  SELECT category, lower(trim(regexp_replace(regexp_replace(category,
+           '[\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{2060}}\\x{{FEFF}}]', '', 'g'),
+           '[\\s\\x{{00A0}}\\x{{000B}}]+', ' ', 'g'))) AS k
+  FROM category_meta
+),
+hints AS (SELECT k, min(category) AS near_match FROM norm GROUP BY k),
+missing AS (
+  SELECT category, count(*) AS rows, {TOTAL} AS revenue FROM featured
+  WHERE category NOT IN (SELECT category FROM category_meta WHERE category IS NOT NULL)
+  GROUP BY category
+)
+SELECT m.category, m.rows, m.revenue, h.near_match
+FROM missing m LEFT JOIN hints h ON h.k = lower(trim(regexp_replace(regexp_replace(m.category,
+           '[\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{2060}}\\x{{FEFF}}]', '', 'g'),
+           '[\\s\\x{{00A0}}\\x{{000B}}]+', ' ', 'g')))
+"""
