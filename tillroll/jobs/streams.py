@@ -14,7 +14,7 @@ from tillroll.session import work_dir
 from tillroll.sources.schemas import RUN_HISTORY, STEP_LOG, TRANSACTIONS
 from tillroll.sources.tables import read_table
 from tillroll.streaming import batches, windows
-from tillroll.streaming.feed import FAR_FUTURE, file_stream, with_end_marker, write_end_marker
+from tillroll.streaming.feed import FAR_FUTURE, file_stream
 from tillroll.streaming.ingest import IngestPaths, read_ingested, run_ingest
 
 
@@ -50,16 +50,7 @@ END_OF_FEED = {
 
 
 def _run_closed(spark: SparkSession, name: str, build, root: str) -> DataFrame:
-    """Run an append-mode event-time job over the feed, then close the feed and drain it."""
-    base = work_dir(spark, name)
-    control = f"{base}/control"
-    spark.createDataFrame([], TRANSACTIONS).write.mode("overwrite").parquet(control)
-    result = build(with_end_marker(_feed(spark, root), control))
-    out, ckpt = f"{base}/out", f"{base}/checkpoint"
-    windows.start_append(result, out, ckpt).awaitTermination()
-    write_end_marker(spark, control, END_OF_FEED)
-    windows.start_append(result, out, ckpt).awaitTermination()
-    return spark.read.parquet(out)
+    return windows.run_bounded(_feed(spark, root), build, work_dir(spark, name), END_OF_FEED)
 
 
 def stream_hourly_summary(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:

@@ -67,3 +67,28 @@ def start_append(result: DataFrame, path: str, checkpoint: str,
          .option("checkpointLocation", checkpoint))
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
     return w.start(path)
+
+
+def run_bounded(feed: DataFrame, build, base: str, end_marker: dict,
+                control_schema=None) -> DataFrame:
+    """Run an append-mode event-time job over a bounded feed to completion.
+
+    ``build`` turns the feed into the job's result. The job first processes
+    everything available; then the feed is closed with ``end_marker`` (a row far
+    in the future that passes the job's filters), which moves the watermark past
+    every real window, and the job runs again from its checkpoint to emit them.
+    The marker's own window never closes, so it never reaches the output.
+    """
+    from tillroll.sources.schemas import TRANSACTIONS
+    from tillroll.streaming.feed import with_end_marker, write_end_marker
+
+    spark = feed.sparkSession
+    schema = control_schema or TRANSACTIONS
+    control = f"{base}/control"
+    spark.createDataFrame([], schema).write.mode("overwrite").parquet(control)
+    result = build(with_end_marker(feed, control, schema))
+    out, ckpt = f"{base}/out", f"{base}/checkpoint"
+    start_append(result, out, ckpt).awaitTermination()
+    write_end_marker(spark, control, end_marker, schema)
+    start_append(result, out, ckpt).awaitTermination()
+    return spark.read.parquet(out)
