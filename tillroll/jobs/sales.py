@@ -14,6 +14,7 @@ from tillroll.operators import cleaning
 from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import features as feat
 from tillroll.operators import ranking
+from tillroll.session import work_dir
 from tillroll.sources.tables import read_table
 
 
@@ -76,8 +77,10 @@ DISCOUNT_FILTER_SQL = (f"WITH {FEATURED_CTE} SELECT * EXCLUDE (revenue, price_bu
 
 
 def featured_transactions(spark: SparkSession, root: str) -> DataFrame:
-    """Featured transactions: complete rows with revenue and price bucket."""
-    return feat.featured(_tx(spark, root))
+    """Featured transactions (complete rows with revenue and price bucket), stored as a table."""
+    path = f"{work_dir(spark, 'featured_transactions')}/featured"
+    feat.featured(_tx(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 FEATURED_SQL = f"WITH {FEATURED_CTE} SELECT * FROM featured"
@@ -196,8 +199,10 @@ def dedup_transactions(spark: SparkSession, root: str) -> DataFrame:
 
 
 def transaction_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Raw rows failing validation, each with the first rule it breaks."""
-    return cleaning.quarantined(_tx(spark, root))
+    """Raw rows failing validation, each with the first rule it breaks, stored as a table."""
+    path = f"{work_dir(spark, 'transaction_quarantine')}/quarantine"
+    cleaning.quarantined(_tx(spark, root)).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
 
 
 TRANSACTION_QUARANTINE_SQL = """

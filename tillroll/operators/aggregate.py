@@ -76,8 +76,11 @@ def unmatched_categories(complete: DataFrame, dim: DataFrame, key: str = "catego
     Rows are aggregated per distinct value before anything is joined, so the
     suggestion lookup touches one row per value rather than one per sale.
     """
+    from tillroll.operators.enrich import MAX_BROADCAST_ROWS, dimension_rows
+
     keys = dim.select(key)
-    missing = complete.join(F.broadcast(keys), on=key, how="left_anti")
+    small = dimension_rows(keys) <= MAX_BROADCAST_ROWS
+    missing = complete.join(F.broadcast(keys) if small else keys, on=key, how="left_anti")
     volume = missing.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(revenue_decimal()).cast("double").alias("revenue"),
@@ -85,25 +88,25 @@ def unmatched_categories(complete: DataFrame, dim: DataFrame, key: str = "catego
     suggestions = (keys.withColumn("_norm", normalised_key(key))
                    .groupBy("_norm").agg(F.min(key).alias("near_match")))
     return (volume.withColumn("_norm", normalised_key(key))
-            .join(F.broadcast(suggestions), on="_norm", how="left")
+            .join(F.broadcast(suggestions) if small else suggestions, on="_norm", how="left")
             .select(key, "rows", "revenue", "near_match"))
 
 
 def top_users_by_revenue(featured: DataFrame, k: int = 10) -> DataFrame:
     """Buyers whose revenue rank is at most k, ties at the cut included.
 
-    Per-user totals are a partial aggregation; the k-th largest total is found
-    with a distributed take-ordered, and the users at or above it are kept.
-    Only those few rows are ranked together.
+    Per-user totals are a partial aggregation, so one reseller holding a large
+    share of the rows is combined inside each task. The rank filter sits
+    directly on the rank, so Spark keeps only each task's top k (plus ties)
+    before the single final task ranks them: one pass, and a shuffle of at most
+    tasks x (k + ties) rows.
     """
     per_user = featured.groupBy("user_id").agg(
         F.sum(revenue_decimal()).cast("double").alias("revenue"),
         F.count(F.lit(1)).alias("tx_count"),
     )
-    cut = per_user.orderBy(F.desc("revenue")).limit(k).agg(F.min("revenue")).scalar()
-    leaders = per_user.where(F.col("revenue") >= cut)
     w = Window.orderBy(F.desc("revenue"))
-    return leaders.withColumn("rank", F.rank().over(w).cast("int"))
+    return per_user.withColumn("rank", F.rank().over(w).cast("int")).where(F.col("rank") <= k)
 
 
 def late_arrival_report(transactions: DataFrame, late_after_s: int = 3600) -> DataFrame:
