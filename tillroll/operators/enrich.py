@@ -49,16 +49,6 @@ def dimension_rows(dim: DataFrame) -> int:
     return dim.count()
 
 
-def broadcast_checked(df: DataFrame, rows: int | None = None,
-                      max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when its counted rows are within ``max_rows``.
-
-    Above the bound the hint is left off and Spark plans a shuffle join.
-    """
-    n = df.count() if rows is None else rows
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def _ordered(fact_cols: list[str], dim_cols: list[str], key: str) -> list[str]:
     return fact_cols + [c for c in dim_cols if c != key]
 
