@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import aggregate as agg
 from tillroll.operators import runs as R
-from tillroll.operators.enrich import DuplicateKeyError, category_dimension, enrich_broadcast, enrich_shuffle
+from tillroll.operators.enrich import category_dimension, enrich_broadcast, enrich_shuffle
 from tillroll.operators.features import discount_filter, featured
 from tillroll.operators.ranking import rank_in_category, top_k_per_category, with_position
 from tillroll.sources.schemas import CATEGORY_META, RUN_HISTORY, TRANSACTIONS
@@ -89,10 +89,16 @@ def test_summary_both_joins(edge, dim):
         assert rows[("Unlisted", "Asia", None)].total_revenue == 1.01
 
 
-def test_duplicate_dimension_is_rejected(spark):
-    bad = spark.createDataFrame(DIM + [("Books", "other", "A")], CATEGORY_META)
-    with pytest.raises(DuplicateKeyError):
-        category_dimension(bad)
+def test_duplicate_dimension_is_rejected(spark, edge):
+    bad = category_dimension(spark.createDataFrame(DIM + [("Books", "other", "A")], CATEGORY_META))
+    with pytest.raises(Exception, match="repeats the category value: Books"):
+        bad.collect()
+    disc = discount_filter(featured(edge))
+    for joined in (enrich_broadcast(disc, bad), enrich_shuffle(disc, bad, salt_buckets=2)):
+        with pytest.raises(Exception, match="repeats the category value"):
+            agg.sales_summary(joined).collect()
+    good = category_dimension(spark.createDataFrame(DIM, CATEGORY_META))
+    assert sorted(good.collect()) == sorted(spark.createDataFrame(DIM, CATEGORY_META).collect())
 
 
 def test_positions_are_a_total_order(spark):

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 log = logging.getLogger(__name__)
@@ -22,27 +22,21 @@ MAX_BROADCAST_ROWS = 200_000
 MAX_SALT_BUCKETS = 512
 
 
-class DuplicateKeyError(ValueError):
-    """A lookup table repeats a key, which would multiply the rows it enriches."""
-
-
 def category_dimension(dim: DataFrame, key: str = "category",
                        columns: tuple[str, ...] = ("category", "vertical", "tier")) -> DataFrame:
-    """The lookup table, checked to hold each key at most once.
+    """The lookup table, guarded so that a repeated key fails the job.
 
-    Runs one small aggregation over the dimension and raises
-    ``DuplicateKeyError`` when a key value repeats. Text is taken as it is.
+    The guard is part of the plan rather than a separate pass: the key column
+    is replaced by an expression that raises an error on any key occurring
+    more than once. Every join reads the key, so no job that uses the table can
+    return rows from a dimension that would multiply them. Text is taken as it is.
     """
     dim = dim.select(*columns)
-    stats = dim.agg(F.count(F.col(key)).alias("keys"),
-                    F.count_distinct(F.col(key)).alias("distinct_keys"),
-                    F.count(F.lit(1)).alias("rows")).first()
-    if stats["keys"] != stats["distinct_keys"]:
-        raise DuplicateKeyError(
-            f"lookup table repeats a {key!r} value: {stats['keys']} keys, "
-            f"{stats['distinct_keys']} distinct"
-        )
-    return dim
+    occurrences = F.count(F.lit(1)).over(Window.partitionBy(key))
+    message = F.concat(F.lit(f"lookup table repeats the {key} value: "), F.col(key))
+    guarded = F.when(F.col(key).isNotNull() & (occurrences > 1),
+                     F.raise_error(message).cast(dim.schema[key].dataType)).otherwise(F.col(key))
+    return dim.select(*[guarded.alias(c) if c == key else F.col(c) for c in columns])
 
 
 def dimension_rows(dim: DataFrame) -> int:
