@@ -109,25 +109,36 @@ def partition_count(spark: SparkSession, root: str, repartition_n: int = 8,
 
 
 def stage_row_counts(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """Rows surviving each stage of the sales job, as one lazy union of counts."""
+    """Rows surviving each stage of the sales job, from two passes over the feed.
+
+    Stages 1 to 5 come from one pass: every raw row is flagged (complete,
+    discounted), looked up in the broadcast dimension and counted
+    conditionally, with the summary's group count as a distinct count of the
+    discounted rows' keys. The top-3 stage needs its own ranking pass.
+    """
+    from tillroll.functions.sales import complete_row
+
     tx = read_table(spark, root, "transactions")
-    feats = feat.featured(tx)
-    filtered = feat.discount_filter(feats)
     dim = enrich_ops.category_dimension(read_table(spark, root, "category_meta"))
-    enriched = enrich_ops.enrich(filtered, dim, broadcast=True)
-    summary = agg.sales_summary(enriched)
-    top = top_k_per_category(filtered, k)
-
-    def count_of(df: DataFrame, stage: str) -> DataFrame:
-        return df.agg(F.count(F.lit(1)).cast("long").alias("rows")).select(
-            F.lit(stage).alias("stage"), "rows")
-
-    stages = [(tx, "1_load"), (feats, "2_features"), (filtered, "3_filter"), (enriched, "4_join"),
-              (summary, "5_groupby"), (top, "6_window_rank")]
-    out = count_of(*stages[0])
-    for df, name in stages[1:]:
-        out = out.unionByName(count_of(df, name))
-    return out
+    complete = complete_row(tx.columns)
+    flagged = tx.select("category", "region", complete.alias("_complete"),
+                        (complete & (F.col("discount") > 0.1)).alias("_discounted"))
+    joined = enrich_ops.enrich_broadcast(flagged, dim)
+    groups = F.when(F.col("_discounted"), F.struct("category", "region", "tier"))
+    counts = joined.agg(
+        F.count(F.lit(1)).alias("1_load"),
+        F.count_if("_complete").alias("2_features"),
+        F.count_if("_discounted").alias("3_filter"),
+        F.count_if("_discounted").alias("4_join"),
+        F.count_distinct(groups).alias("5_groupby"),
+    )
+    first = counts.unpivot([], ["1_load", "2_features", "3_filter", "4_join", "5_groupby"],
+                           "stage", "rows")
+    top = top_k_per_category(feat.discount_filter(feat.featured(tx)), k)
+    last = top.agg(F.count(F.lit(1)).alias("rows")).select(F.lit("6_window_rank").alias("stage"),
+                                                           "rows")
+    return first.select("stage", F.col("rows").cast("long")).unionByName(
+        last.select("stage", F.col("rows").cast("long")))
 
 
 def csv_single_file_sink(spark: SparkSession, root: str) -> DataFrame:

@@ -6,14 +6,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: list[str]) -> Column:
-    cond = None
-    for c in cols:
-        part = left[c].eqNullSafe(right[c])
-        cond = part if cond is None else cond & part
-    return cond
-
-
 def rank_in_category(df: DataFrame, by: str = "category", order: str = "revenue",
                      name: str = "rank_in_cat") -> DataFrame:
     """Competition rank of ``order``, highest first, within ``by``; ties share a rank.
@@ -23,10 +15,14 @@ def rank_in_category(df: DataFrame, by: str = "category", order: str = "revenue"
     third of the data), rows are first counted per distinct value, then per
     whole-number block of the value. Running totals are taken over the blocks of
     a group and over the values of a block, both far smaller than the rows, and
-    the resulting rank is joined back on (group, value).
+    the resulting rank is joined back on (group, value). The per-value counts
+    feed both running totals, so they are checkpointed once (into the session's
+    checkpoint folder) and the input is read twice in all: once to count, once
+    to attach ranks.
     """
     fine = (df.groupBy(by, order).agg(F.count(F.lit(1)).alias("_n"))
-            .withColumn("_blk", F.floor(F.col(order))))
+            .withColumn("_blk", F.floor(F.col(order)))
+            .checkpoint(eager=True))
     coarse = fine.groupBy(by, "_blk").agg(F.sum("_n").alias("_bn"))
     above_blocks = Window.partitionBy(by).orderBy(F.desc("_blk")).rowsBetween(
         Window.unboundedPreceding, -1)
@@ -61,15 +57,16 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
 
     The rows are range-partitioned and sorted within partitions; each partition
     counts its rows, and a running total over the (few) partition counts gives
-    every partition its offset. ``order`` must be a total order for positions to
-    be reproducible.
+    every partition its offset. The partitioned rows are checkpointed once so
+    that the counts and the rows come from the same partitioning. ``order`` must
+    be a total order for positions to be reproducible.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
     pid = F.spark_partition_id()
     tagged = ranged.select("*", pid.alias("_pid"),
                            (F.monotonically_increasing_id()
-                            - F.shiftleft(pid.cast("long"), 33)).alias("_row"))
+                            - F.shiftleft(pid.cast("long"), 33)).alias("_row")).checkpoint(eager=True)
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
