@@ -1,4 +1,4 @@
-"""Comparison of Spark results with reference SQL results as multisets of rows."""
+"""Comparison of Spark results with the results of SQL run on DuckDB, as multisets of rows."""
 
 from __future__ import annotations
 

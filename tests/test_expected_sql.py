@@ -1,4 +1,4 @@
-"""Sales queries against the reference SQL, on the small tables and on the odd tables."""
+"""Sales and run queries against SQL that states their results, on small and on odd tables."""
 
 from __future__ import annotations
 
@@ -56,7 +56,7 @@ RUN_CASES = [
 
 @pytest.mark.parametrize("fn,sql", CASES + RUN_CASES, ids=lambda x: getattr(x, "__name__", "sql"))
 @pytest.mark.parametrize("which", ["small", "odd"])
-def test_matches_reference_sql(spark, request, which, fn, sql):
+def test_matches_expected_sql(spark, request, which, fn, sql):
     root = request.getfixturevalue(which)
     expected = duck_for(root).sql(sql).df()
     assert_same_rows(fn(spark, root), expected)

@@ -1,4 +1,4 @@
-"""Shared pieces of the reference SQL that states what the sales queries return.
+"""Shared pieces of the SQL that states what the sales queries return.
 
 The SQL runs on DuckDB over views named after the tables. Revenue is rounded on
 the decimal text of the double product, half away from zero, which is how

@@ -102,7 +102,7 @@ def stream_run_records(spark: SparkSession, root: str) -> DataFrame:
     return batches.read_table_version(spark, f"{base}/table", RUN_HISTORY)
 
 
-# -- reference SQL of the final results ---------------------------------------
+# -- SQL stating the final results ------------------------------------------
 
 INGEST_SQL = """
 SELECT *, CAST(tx_ts AS DATE) AS sale_date FROM transactions
