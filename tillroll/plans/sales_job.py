@@ -157,7 +157,8 @@ class SalesRun:
         try:
             out = action()
         finally:
-            sc.setJobGroup("", "")
+            sc.setLocalProperty("spark.jobGroup.id", None)
+            sc.setLocalProperty("spark.job.description", None)
         self._metrics[name] = (round(time.perf_counter() - t0, 3), heap_used_mb(self.spark))
         return out
 
