@@ -69,3 +69,21 @@ def test_history_merge_laws(spark, odd):
     stepwise = R.merge_latest(R.merge_latest(history, run_records(early, variants)),
                               run_records(lines, variants))
     assert _same(stepwise, merged)
+
+
+def test_a_rerun_replaces_its_label(spark, small):
+    from tillroll.jobs.pipeline import loader
+    from tillroll.plans.sales_job import SalesOptions, SalesRun
+
+    base = tempfile.mkdtemp(prefix="tillroll-runs-")
+    for _ in range(2):
+        with SalesRun(spark, loader(small), SalesOptions(broadcast=True), label="6k_local_broadcast",
+                      output_dir=f"{base}/out", history_dir=f"{base}/history") as run:
+            result = run.run()
+    history = HistoryLocation(spark, f"{base}/history").read().collect()
+    assert len(history) == 1 and history[0].experiment == "6k_local_broadcast"
+    assert set(history[0].checkpoints) == {"1_load", "2_features", "3_filter", "4_join",
+                                           "5_groupby", "6_window_rank", "7_write"}
+    assert history[0].opts.broadcast and result.output_path.endswith("6k_local_broadcast/agg")
+    files = spark.read.text(result.output_path).inputFiles()
+    assert len(files) == 1

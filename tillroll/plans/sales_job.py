@@ -25,7 +25,6 @@ from tillroll.operators.enrich import category_dimension, enrich
 from tillroll.operators.features import discount_filter, featured
 from tillroll.operators.ranking import top_k_per_category
 from tillroll.sources.csv import read_csv, write_single_csv
-from tillroll.sources.run_history import append_run_history
 from tillroll.sources.schemas import OPTIONS, RUN_HISTORY, SALES_SUMMARY
 
 # Steps of a run, in order; the two cache steps occur only when enabled.
@@ -122,13 +121,16 @@ class SalesRun:
 
     ``load`` is called with the run's session and returns the transactions and
     the category table; loading through the run's session is what makes the
-    adaptive-execution option apply.
+    adaptive-execution option apply. With ``history_dir`` the run's record is
+    stored in that history location; with ``replace_label`` the history is then
+    compacted so the record replaces earlier records of the same label.
     """
 
     def __init__(self, spark: SparkSession,
                  load: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
                  options: SalesOptions = SalesOptions(), label: str = "run", k: int = 3,
-                 output_dir: str | None = None, history_dir: str | None = None):
+                 output_dir: str | None = None, history_dir: str | None = None,
+                 replace_label: bool = True):
         self.spark = session_for(spark, options)
         self.load = load
         self.options = options
@@ -136,6 +138,7 @@ class SalesRun:
         self.k = k
         self.output_dir = output_dir
         self.history_dir = history_dir
+        self.replace_label = replace_label
         self._cached: list[DataFrame] = []
         self._metrics: dict[str, tuple[float, float | None]] = {}
 
@@ -211,8 +214,12 @@ class SalesRun:
                              total, out_path)
         result.record = run_record(self.label, total, result.peak_ram_mb, o, self._metrics)
         if self.history_dir:
-            append_run_history(self.spark.createDataFrame([result.record], RUN_HISTORY),
-                               self.history_dir)
+            from tillroll.plans.history import HistoryLocation
+
+            history = HistoryLocation(self.spark, self.history_dir)
+            history.append(self.spark.createDataFrame([result.record], RUN_HISTORY))
+            if self.replace_label:
+                history.compact()
         return result
 
 
