@@ -26,6 +26,11 @@ CASES = [
     (sales.top_users_by_revenue, sales.TOP_USERS_BY_REVENUE_SQL),
     (sales.late_arrival_report, sales.LATE_ARRIVAL_REPORT_SQL),
     (sales.transaction_quarantine, sales.TRANSACTION_QUARANTINE_SQL),
+    (sales.dedup_transactions, sales.DEDUP_TRANSACTIONS_SQL),
+    (sales.unmatched_categories, sales.UNMATCHED_CATEGORIES_SQL),
+    (sales.skew_report, sales.SKEW_REPORT_SQL),
+    (pipeline.stage_row_counts, pipeline.STAGE_ROW_COUNTS_SQL),
+    (pipeline.summary_merge, pipeline.SUMMARY_SQL),
     (pipeline.repartition, pipeline.FILTERED_SQL),
     (pipeline.coalesce, pipeline.FILTERED_SQL),
     (pipeline.adaptive, pipeline.SUMMARY_SQL),
@@ -51,6 +56,9 @@ RUN_CASES = [
     (runs.best_variant, runs.BEST_VARIANT_SQL),
     (runs.repeat_run_stats, runs.REPEAT_RUN_STATS_SQL),
     (runs.step_log_validation, runs.STEP_LOG_VALIDATION_SQL),
+    (runs.run_records, runs.RUN_RECORDS_SQL),
+    (runs.history_merge, runs.HISTORY_MERGE_SQL),
+    (runs.step_metrics, runs.STEP_METRICS_SQL),
 ]
 
 

@@ -298,3 +298,19 @@ FROM missing m LEFT JOIN hints h ON h.k = lower(trim(regexp_replace(regexp_repla
            '[\\x{{200B}}\\x{{200C}}\\x{{200D}}\\x{{2060}}\\x{{FEFF}}]', '', 'g'),
            '[\\s\\x{{00A0}}\\x{{000B}}]+', ' ', 'g')))
 """
+
+
+# Key columns of the feed that jobs group or join on.
+SKEW_COLUMNS = ("user_id", "product_id", "category", "payment_method", "region")
+
+
+def skew_report(spark: SparkSession, root: str) -> DataFrame:
+    """For each key column of the feed, the share of rows held by its largest key."""
+    return agg.skew_report(_tx(spark, root), SKEW_COLUMNS)
+
+
+SKEW_REPORT_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column, count(*) AS keys, sum(n) AS rows,
+       arg_max(key, (n, key)) AS top_key, max(n) AS top_rows, max(n) / sum(n) AS top_share
+FROM (SELECT CAST({c} AS VARCHAR) AS key, count(*) AS n FROM transactions GROUP BY 1)"""
+    for c in SKEW_COLUMNS)

@@ -160,3 +160,27 @@ def sampled_sales_summary(enriched_sample: DataFrame, fraction: float,
         F.avg("discount").alias("avg_discount"),
         F.avg("quantity").alias("avg_quantity"),
     )
+
+
+def skew_report(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
+    """Per column: distinct keys, rows, and the largest key with its rows and share.
+
+    Each column is counted per key with a partial aggregation; a null key counts
+    as a key of its own. The result says whether a join or grouping on that
+    column needs salting (a key with a large share) before a job is sized.
+    """
+    parts = []
+    for c in columns:
+        per_key = df.groupBy(F.col(c).cast("string").alias("key")).agg(
+            F.count(F.lit(1)).alias("n"))
+        parts.append(per_key.agg(
+            F.count(F.lit(1)).alias("keys"),
+            F.sum("n").alias("rows"),
+            F.max_by("key", F.struct("n", F.col("key"))).alias("top_key"),
+            F.max("n").alias("top_rows"),
+        ).select(F.lit(c).alias("column"), "keys", F.col("rows").cast("long"), "top_key",
+                 "top_rows", (F.col("top_rows") / F.col("rows")).alias("top_share")))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
