@@ -25,6 +25,7 @@ RUN = textwrap.dedent("""
              .config("spark.eventLog.enabled", "true").config("spark.eventLog.dir", sys.argv[3])
              .config("spark.eventLog.compress", "false")
              .config("spark.eventLog.logStageExecutorMetrics", "true")
+             .config("spark.executor.metrics.pollingInterval", "100")
              .getOrCreate())
     from tillroll.jobs.pipeline import loader
     from tillroll.plans.sales_job import SalesOptions, SalesRun

@@ -1,9 +1,11 @@
 """Spark event logs read as listener-event rows, one row per event of interest.
 
 Runs of the sales job tag each step's jobs with a job group; with event logging
-on (``spark.eventLog.enabled``, uncompressed, and
-``spark.eventLog.logStageExecutorMetrics`` for heap figures) the logs of many
-applications can be read in parallel and fed to ``operators.events``.
+on (``spark.eventLog.enabled``, uncompressed) the logs of many applications can
+be read in parallel and fed to ``operators.events``. Heap figures need
+``spark.eventLog.logStageExecutorMetrics`` and a short
+``spark.executor.metrics.pollingInterval`` (for example 100 ms); otherwise
+short stages may report none.
 
 Each application is identified from its log file name (``<app id>`` for a
 single file, ``events_<n>_<app id>`` for rolled logs), since only the start
