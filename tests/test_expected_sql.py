@@ -59,6 +59,7 @@ RUN_CASES = [
     (runs.run_records, runs.RUN_RECORDS_SQL),
     (runs.history_merge, runs.HISTORY_MERGE_SQL),
     (runs.step_metrics, runs.STEP_METRICS_SQL),
+    (runs.event_log_history, runs.EVENT_LOG_HISTORY_SQL),
 ]
 
 

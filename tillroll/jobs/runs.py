@@ -348,3 +348,36 @@ SELECT t.app_id, n.experiment, t.step,
        CAST(round(CAST(CAST(h.p / 1048576.0 AS VARCHAR) AS DECIMAL(38,18)), 1) AS DOUBLE) AS ram_mb
 FROM timing t LEFT JOIN heap h USING (app_id, step) LEFT JOIN names n USING (app_id)
 """
+
+EVENT_LOG_HISTORY_SQL = f"""
+WITH sm AS ({STEP_METRICS_SQL}),
+bounds AS (
+  SELECT app_id, max(ts) AS timestamp,
+         min(ts) FILTER (WHERE event = 'SparkListenerApplicationStart') AS s,
+         max(ts) FILTER (WHERE event = 'SparkListenerApplicationEnd') AS e
+  FROM listener_events GROUP BY app_id
+),
+names AS (
+  SELECT app_id, arg_max(app_name, (ts, event_id)) AS experiment FROM listener_events
+  WHERE event = 'SparkListenerApplicationStart' GROUP BY app_id
+),
+maps AS (
+  SELECT app_id, max(ram_mb) AS peak_ram_mb,
+         map_from_entries(list({{'key': step, 'value': {{'elapsed_s': elapsed_s, 'ram_mb': ram_mb}}}}))
+           AS checkpoints
+  FROM sm GROUP BY app_id
+)
+SELECT b.app_id, n.experiment, b.timestamp,
+       CASE WHEN b.e IS NOT NULL AND b.s IS NOT NULL
+            THEN round((epoch_us(b.e) - epoch_us(b.s)) / 1000.0) / 1000.0 END AS total_s,
+       m.peak_ram_mb,
+       CASE WHEN v.variant IS NULL THEN NULL ELSE
+         {{'cache': v.cache, 'cache_prefilter': v.cache_prefilter, 'broadcast': v.broadcast,
+          'repartition': v.repartition, 'coalesce': v."coalesce", 'aqe': v.aqe}} END AS opts,
+       coalesce(m.checkpoints, MAP {{}}::MAP(VARCHAR, STRUCT(elapsed_s DOUBLE, ram_mb DOUBLE)))
+         AS checkpoints
+FROM bounds b LEFT JOIN names n USING (app_id) LEFT JOIN maps m USING (app_id)
+LEFT JOIN variant_options v
+  ON v.variant = regexp_extract(n.experiment, '^[^_]*_[^_]*_(.*)$', 1)
+ AND len(string_split(n.experiment, '_')) >= 3
+"""
