@@ -24,6 +24,8 @@ class VersionedTable:
         self.spark = spark
         self.path = path.rstrip("/")
         self.fmt = fmt
+        self._latest: int | None = None
+        self._known = False
 
     @property
     def log_path(self) -> str:
@@ -38,11 +40,20 @@ class VersionedTable:
             raise
 
     def current_version(self, before: int | None = None) -> int | None:
-        """Highest committed version, or the highest below ``before``."""
+        """Highest committed version, or the highest below ``before``.
+
+        The latest version is remembered after this object has read or written
+        it, so one writer does not re-read the commit log for every step.
+        """
+        if before is None and self._known:
+            return self._latest
         commits = self.commits()
         if before is not None:
             commits = commits.where(F.col("version") < before)
-        return commits.agg(F.max("version")).first()[0]
+        found = commits.agg(F.max("version")).first()[0]
+        if before is None:
+            self._latest, self._known = found, True
+        return found
 
     def notes(self) -> DataFrame:
         """Notes recorded with each committed version (for example merged batch ids)."""
@@ -89,3 +100,5 @@ class VersionedTable:
         entries = [(version, n) for n in (notes or [None])]
         self.spark.createDataFrame(entries, _LOG_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.log_path)
+        if self._known and (self._latest is None or version > self._latest):
+            self._latest = version
