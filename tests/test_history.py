@@ -87,3 +87,33 @@ def test_a_rerun_replaces_its_label(spark, small):
     assert history[0].opts.broadcast and result.output_path.endswith("6k_local_broadcast/agg")
     files = spark.read.text(result.output_path).inputFiles()
     assert len(files) == 1
+
+
+def test_history_file_as_one_json_array(spark):
+    import json
+    import os
+
+    from tillroll.sources.run_history import read_run_history
+
+    folder = tempfile.mkdtemp(prefix="tillroll-array-")
+    # Made-up run records in the layout of a hand-kept history file: one JSON array.
+    records = [
+        {"run_id": 1, "experiment": "3M_1dn_baseline", "timestamp": "2026-03-01T10:00:00.123456",
+         "total_s": 30.5, "peak_ram_mb": None,
+         "opts": {"cache": False, "cache_prefilter": False, "broadcast": False, "repartition": 0,
+                  "coalesce": 0, "aqe": False},
+         "checkpoints": {"1_load": {"elapsed_s": 10.25, "ram_mb": None},
+                         "4_join": {"elapsed_s": 3.0, "ram_mb": 512.5}}},
+        {"run_id": 2, "experiment": "experiment", "timestamp": "2026-03-01T11:00:00.000001",
+         "total_s": None, "peak_ram_mb": 100.0, "opts": None, "checkpoints": {}},
+    ]
+    with open(os.path.join(folder, "results.json"), "w") as fh:
+        json.dump(records, fh, indent=2)
+    rows = {r.run_id: r for r in read_run_history(spark, folder, array_files=True).collect()}
+    assert set(rows) == {1, 2}
+    first = rows[1]
+    assert first.timestamp.microsecond == 123456 and first.peak_ram_mb is None
+    assert first.checkpoints["1_load"].ram_mb is None and first.checkpoints["4_join"].ram_mb == 512.5
+    assert set(first.checkpoints) == {"1_load", "4_join"}
+    assert rows[2].opts is None and rows[2].checkpoints == {} and rows[2].total_s is None
+    assert read_run_history(spark, os.path.join(folder, "missing")).count() == 0

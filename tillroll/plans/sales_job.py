@@ -25,7 +25,7 @@ from tillroll.operators.enrich import category_dimension, enrich
 from tillroll.operators.features import discount_filter, featured
 from tillroll.operators.ranking import top_k_per_category
 from tillroll.sources.csv import read_csv, write_single_csv
-from tillroll.sources.schemas import OPTIONS, RUN_HISTORY, SALES_SUMMARY
+from tillroll.sources.schemas import RUN_HISTORY, SALES_SUMMARY
 
 # Steps of a run, in order; the two cache steps occur only when enabled.
 STEPS = ("1_load", "2_features", "2_cache_prefilter", "3_filter", "3_cache",
@@ -255,4 +255,4 @@ def size_label(rows: int) -> str:
 
 __all__ = ["STEPS", "summary_order", "SalesOptions", "SalesRun", "SalesResult", "session_for",
            "apply_partitioning", "filtered_sales", "run_record", "read_summary_csv",
-           "size_label", "OPTIONS"]
+           "size_label"]
