@@ -18,8 +18,8 @@ log = logging.getLogger(__name__)
 # Largest dimension, in rows, that is ever broadcast to every task.
 MAX_BROADCAST_ROWS = 200_000
 
-# Upper bound on salt buckets for the shuffle join.
-MAX_SALT_BUCKETS = 512
+# Upper bound on the rows of the salted dimension (dimension rows x salt buckets).
+MAX_SALTED_DIMENSION_ROWS = 50_000_000
 
 
 def category_dimension(dim: DataFrame, key: str = "category",
@@ -60,25 +60,32 @@ def enrich_broadcast(fact: DataFrame, dim: DataFrame, key: str = "category",
     if rows > max_rows:
         log.warning("dimension has %d rows, above the broadcast bound %d; using a shuffle join",
                     rows, max_rows)
-        return enrich_shuffle(fact, dim, key)
+        return enrich_shuffle(fact, dim, key, dim_rows=rows)
     joined = fact.join(F.broadcast(dim), on=key, how="left")
     return joined.select(*_ordered(fact.columns, dim.columns, key))
 
 
-def salt_buckets_for(df: DataFrame) -> int:
+def salt_buckets_for(df: DataFrame, dim_rows: int) -> int:
+    """One salt per shuffle partition, as long as the repeated dimension stays bounded.
+
+    With the shuffle partitions sized to the input (``session.scale_settings``),
+    even a category holding a third of all rows is split into partitions of
+    about the target size.
+    """
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, MAX_SALT_BUCKETS))
+    return max(1, min(parts, MAX_SALTED_DIMENSION_ROWS // max(dim_rows, 1)))
 
 
 def enrich_shuffle(fact: DataFrame, dim: DataFrame, key: str = "category",
-                   salt_buckets: int | None = None) -> DataFrame:
+                   salt_buckets: int | None = None, dim_rows: int | None = None) -> DataFrame:
     """Left join by sort-merge, never broadcasting the dimension.
 
     Each fact row gets a salt from a hash of all its columns (stable across
     retries); the dimension is repeated once per salt. The join key becomes
     (key, salt), so one hot category is spread over ``salt_buckets`` tasks.
     """
-    n = salt_buckets or salt_buckets_for(fact)
+    n = salt_buckets or salt_buckets_for(
+        fact, dimension_rows(dim) if dim_rows is None else dim_rows)
     salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(n)).cast("int"))
     salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
     joined = salted_fact.join(salted_dim.hint("merge"), on=[key, "_salt"], how="left")
@@ -90,4 +97,4 @@ def enrich(fact: DataFrame, dim: DataFrame, broadcast: bool = True, key: str = "
     """Category lookup by the requested strategy; both give identical rows."""
     if broadcast:
         return enrich_broadcast(fact, dim, key, dim_rows=dim_rows)
-    return enrich_shuffle(fact, dim, key)
+    return enrich_shuffle(fact, dim, key, dim_rows=dim_rows)

@@ -56,3 +56,25 @@ def work_dir(spark: SparkSession, *parts: str, unique: bool = True) -> str:
     if unique:
         segs.append(uuid.uuid4().hex)
     return "/".join(s.strip("/") if i else s for i, s in enumerate(segs))
+
+
+def scale_settings(input_bytes: int, cores: int, target_partition_bytes: int = 256 << 20) -> dict:
+    """SQL settings sized for a job that reads ``input_bytes`` on ``cores`` task slots.
+
+    The initial shuffle partition count gives roughly ``target_partition_bytes``
+    of input per partition (at least two waves of tasks), and adaptive
+    execution is left to merge small partitions and to split skewed ones in
+    joins. Apply with ``spark.conf.set`` on the session (or a sibling session)
+    that runs the job.
+    """
+    parts = max(2 * cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.shuffle.partitions": str(parts),
+        "spark.sql.files.maxPartitionBytes": str(min(target_partition_bytes, 1 << 30)),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(128 << 20),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
+        "spark.sql.autoBroadcastJoinThreshold": str(64 << 20),
+    }

@@ -86,7 +86,8 @@ def start_dedup(feed: DataFrame, out_path: str, state_path: str, checkpoint: str
             anchors = cand.groupBy("_k", "_key").agg(F.min("ingest_ts").alias("_a"))
             kept_parts.append(anchors)
             cand = (cand.join(anchors, on=["_k", "_key"])
-                    .where(F.col("ingest_ts") > F.col("_a") + horizon).drop("_a"))
+                    .where(F.col("ingest_ts") > F.col("_a") + horizon).drop("_a")
+                    .checkpoint(eager=True))
             if cand.isEmpty():
                 break
         kept = kept_parts[0]
