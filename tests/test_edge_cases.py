@@ -159,3 +159,20 @@ def test_step_breakdown_and_summary(history, variants):
     assert summary[-1] == "experiment" and len(summary) == 5
     parsed = {r.experiment for r in R.run_label_parse(history).collect()}
     assert "experiment" not in parsed
+
+
+def test_revenue_rounds_half_away_from_zero_on_the_shortest_decimal(spark):
+    import random
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from tillroll.functions.sales import net_revenue
+
+    rnd = random.Random(7)
+    rows = [(round(rnd.uniform(0, 2000), 2), rnd.choice([rnd.randint(-5, 20), rnd.randint(200, 1000)]),
+             round(rnd.uniform(0, 0.9), 3)) for _ in range(40_000)]
+    rows += [(1.005, 1, 0.0), (-1.005, 1, 0.0), (2.675, 1, 0.0), (0.0, -3, 0.5)]
+    df = spark.createDataFrame(rows, "price double, quantity int, discount double")
+    for r in df.withColumn("revenue", net_revenue()).collect():
+        product = r.price * r.quantity * (1.0 - r.discount)
+        want = float(Decimal(repr(product)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
+        assert r.revenue == want, (r, repr(product))
