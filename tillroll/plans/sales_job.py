@@ -87,6 +87,14 @@ def filtered_sales(transactions: DataFrame, options: SalesOptions = SalesOptions
                               options.repartition, options.coalesce)
 
 
+def partition_count(df: DataFrame) -> int | None:
+    """Partitions of ``df`` as planned; None where the RDD view is not available."""
+    try:
+        return df.rdd.getNumPartitions()
+    except Exception:
+        return None
+
+
 def heap_used_mb(spark: SparkSession) -> float | None:
     """Heap in use by the session's JVM, in MiB; None where the JVM is not reachable."""
     try:
@@ -154,14 +162,23 @@ class SalesRun:
         self._cached.clear()
 
     def _step(self, name: str, action: Callable[[], object]):
-        sc = self.spark.sparkContext
-        sc.setJobGroup(name, f"{self.label} {name}")
+        try:
+            sc = self.spark.sparkContext
+        except Exception:
+            sc = None
+        if sc is not None:
+            sc.setJobGroup(name, f"{self.label} {name}")
+        else:
+            self.spark.addTag(name)
         t0 = time.perf_counter()
         try:
             out = action()
         finally:
-            sc.setLocalProperty("spark.jobGroup.id", None)
-            sc.setLocalProperty("spark.job.description", None)
+            if sc is not None:
+                sc.setLocalProperty("spark.jobGroup.id", None)
+                sc.setLocalProperty("spark.job.description", None)
+            else:
+                self.spark.removeTag(name)
         self._metrics[name] = (round(time.perf_counter() - t0, 3), heap_used_mb(self.spark))
         return out
 
@@ -185,7 +202,7 @@ class SalesRun:
 
         filtered = apply_partitioning(discount_filter(feat), o.repartition, o.coalesce)
         rows["3_filter"] = self._step("3_filter", filtered.count)
-        partitions = filtered.rdd.getNumPartitions()
+        partitions = partition_count(filtered)
         if o.cache:
             filtered = self._cache(filtered)
             self._step("3_cache", filtered.count)
