@@ -22,6 +22,7 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "tillr
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
     )
     spark = builder.getOrCreate()
     if checkpoint_dir and not checkpoint_root(spark):
