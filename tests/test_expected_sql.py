@@ -6,7 +6,7 @@ import pytest
 
 from tests.conftest import duck_for
 from tests.helpers import assert_same_rows
-from tillroll.jobs import pipeline, runs, sales
+from tillroll.jobs import pipeline, runs, sales, streams
 
 CASES = [
     (sales.drop_incomplete, sales.DROP_INCOMPLETE_SQL),
@@ -29,6 +29,7 @@ CASES = [
     (sales.dedup_transactions, sales.DEDUP_TRANSACTIONS_SQL),
     (sales.unmatched_categories, sales.UNMATCHED_CATEGORIES_SQL),
     (sales.skew_report, sales.SKEW_REPORT_SQL),
+    (streams.purchase_sessions_backfill, streams.PURCHASE_SESSIONS_SQL),
     (pipeline.stage_row_counts, pipeline.STAGE_ROW_COUNTS_SQL),
     (pipeline.summary_merge, pipeline.SUMMARY_SQL),
     (pipeline.repartition, pipeline.FILTERED_SQL),

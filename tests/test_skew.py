@@ -49,3 +49,41 @@ def test_top_k_keeps_ties_of_a_hot_category(spark):
     w = Window.partitionBy("category").orderBy(F.desc("revenue"))
     ref = df.withColumn("rank_in_cat", F.rank().over(w)).where("rank_in_cat <= 3")
     assert got.exceptAll(ref).isEmpty() and ref.exceptAll(got).isEmpty()
+
+
+def test_sessions_of_a_busy_buyer_cross_chunks_exactly(spark):
+    import datetime as dt
+    import random
+
+    from tillroll.operators.sessions import sessionize
+
+    rnd = random.Random(3)
+    t0 = dt.datetime(2026, 3, 1)
+    rows = []
+    # Made-up purchases: buyer 1 holds about 40% of rows, with gaps around the 30-minute limit,
+    # repeated times and null quantities.
+    for i in range(6000):
+        user = 1 if i % 5 < 2 else rnd.randint(2, 40)
+        rows.append((user, t0 + dt.timedelta(seconds=rnd.choice([0, 1799, 1800, 1801, 7200]) * (i // 7)
+                                             + rnd.randint(0, 600)), rnd.choice([None, 1, 3])))
+    rows += [(1, t0, 2), (1, t0, 2), (1, t0 + dt.timedelta(minutes=30), 1)]
+    df = spark.createDataFrame(rows, "user_id long, tx_ts timestamp_ntz, quantity int")
+    got = sorted(tuple(r) for r in sessionize(df, gap_s=1800, chunk_s=300).collect())
+
+    want = []
+    by_user: dict = {}
+    for u, t, q in rows:
+        by_user.setdefault(u, []).append((t, q))
+    for u, items in by_user.items():
+        items.sort(key=lambda x: x[0])
+        start = prev = items[0][0]
+        n, qty = 0, 0
+        for t, q in items:
+            if (t - prev).total_seconds() > 1800:
+                want.append((u, start, prev, n, qty))
+                start, n, qty = t, 0, 0
+            n += 1
+            qty += q or 0
+            prev = t
+        want.append((u, start, prev, n, qty))
+    assert got == sorted(want)

@@ -141,10 +141,22 @@ WITH r AS (
   FROM r WINDOW w AS (PARTITION BY user_id ORDER BY tx_ts)
 ), s AS (
   SELECT *, sum(new_session) OVER (PARTITION BY user_id ORDER BY tx_ts
-                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
+                                   RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS sid
   FROM g
 )
 SELECT user_id, min(tx_ts) AS session_start, max(tx_ts) AS session_end, count(*) AS rows,
        coalesce(sum(quantity), 0) AS items
 FROM s GROUP BY user_id, sid
 """
+
+
+def purchase_sessions_backfill(spark: SparkSession, root: str, gap_minutes: int = 30,
+                               lateness: str = "1 hour") -> DataFrame:
+    """Buyers' purchase sessions over the whole stored feed, with the streaming job's rules."""
+    from pyspark.sql import functions as F
+
+    from tillroll.operators.sessions import sessionize
+
+    rows = windows.on_time(read_table(spark, root, "transactions")
+                           .where(F.col("user_id").isNotNull()), lateness)
+    return sessionize(rows, gap_s=gap_minutes * 60)
