@@ -78,8 +78,11 @@ def speedup_bootstrap(runs: DataFrame, variants: DataFrame, replicates: int = 20
     Uses every repeated run. Resampling is the Poisson bootstrap: in replicate
     b each run is counted w ~ Poisson(1) times, w drawn from a hash of (seed,
     run, b), so replicates are independent of partitioning and no group is ever
-    collected. Per replicate, speed-up = mean baseline time / mean variant time
-    of the same size and layout; the interval takes the replicate quantiles.
+    collected. Each run is expanded to its replicates inside the task that reads
+    it and summed there at once (partial aggregation per cell and replicate), so
+    only cells x replicates rows reach the shuffle. Per replicate, speed-up =
+    mean baseline time / mean variant time of the same size and layout; the
+    interval takes the replicate quantiles.
     """
     known = _known_runs(runs, variants, sizes, clusters).select(
         "run_id", "size", "cluster", "variant", "total_s")
