@@ -68,3 +68,18 @@ def test_stage_counts_never_grow(spark, small):
     assert c["1_load"] >= c["2_features"] >= c["3_filter"] == c["4_join"]
     assert c["5_groupby"] == sales.sales_summary(spark, small).count()
     assert c["6_window_rank"] == sales.top_k_per_category(spark, small).count()
+
+
+def test_no_python_evaluation_in_query_plans(spark, small):
+    from tillroll.jobs import runs, streams
+
+    lazy = [sales.sales_summary, sales.enrich_shuffle, sales.rank_in_category,
+            sales.top_k_per_category, sales.daily_sales_summary, sales.dedup_transactions,
+            sales.top_users_by_revenue, sales.unmatched_categories, sales.approx_distinct_users,
+            sales.approx_revenue_quantiles, sales.skew_report, pipeline.stage_row_counts,
+            runs.run_records, runs.step_metrics, runs.speedup_vs_baseline, runs.step_breakdown,
+            streams.purchase_sessions_backfill]
+    for fn in lazy:
+        plan = plan_of(fn(spark, small))
+        assert "EvalPython" not in plan and "PythonUDF" not in plan, fn.__name__
+        assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, fn.__name__
