@@ -54,7 +54,7 @@ def test_adaptive_leaves_caller_settings_alone(spark, small):
     assert spark.conf.get("spark.sql.adaptive.enabled") == before
     assert on.sparkSession.conf.get("spark.sql.adaptive.enabled") == "true"
     assert off.sparkSession.conf.get("spark.sql.adaptive.enabled") == "false"
-    assert_same_rows(on, off.toPandas())
+    assert sorted(on.collect()) == sorted(off.collect())
 
 
 def test_runs_release_their_caches(spark, small):

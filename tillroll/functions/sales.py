@@ -68,6 +68,16 @@ def revenue_decimal(revenue: str = "revenue") -> Column:
     return F.col(revenue).cast("decimal(20,2)")
 
 
+def exact_mean(col: str) -> Column:
+    """Mean of a double column that does not depend on the order of summation.
+
+    The values are summed as exact decimals (their shortest decimal text, 18
+    places) and the sum is turned into a double once before dividing, so every
+    partitioning, cache or join strategy gives the same bits.
+    """
+    return F.sum(F.col(col).cast("decimal(38,18)")).cast("double") / F.count(F.col(col))
+
+
 def price_bucket(price: str = "price", low_below: float = LOW_BELOW,
                  mid_below: float = MID_BELOW) -> Column:
     """'low' below ``low_below``, 'mid' below ``mid_below``, otherwise 'high'."""

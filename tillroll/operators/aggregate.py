@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.sales import revenue_decimal, sale_date
+from tillroll.functions.sales import exact_mean, revenue_decimal, sale_date
 from tillroll.functions.text import normalised_key
 
 SUMMARY_KEYS = ("category", "region", "tier")
@@ -21,7 +21,7 @@ def summary_measures() -> list[Column]:
     return [
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(revenue_decimal()).cast("double").alias("total_revenue"),
-        F.avg("discount").alias("avg_discount"),
+        exact_mean("discount").alias("avg_discount"),
         F.avg("quantity").alias("avg_quantity"),
     ]
 
@@ -47,7 +47,7 @@ def summary_sums(enriched: DataFrame, keys: tuple[str, ...] = SUMMARY_KEYS,
     return enriched.groupBy(*extra_keys, *keys).agg(
         F.count(F.lit(1)).alias("tx_count"),
         F.sum(revenue_decimal()).alias("revenue_sum"),
-        F.sum("discount").alias("discount_sum"),
+        F.sum(F.col("discount").cast("decimal(38,18)")).alias("discount_sum"),
         F.sum(F.col("quantity").cast("long")).alias("quantity_sum"),
     )
 
@@ -58,7 +58,7 @@ def summary_from_sums(sums: DataFrame, keys: tuple[str, ...] = SUMMARY_KEYS) ->
         *keys,
         F.col("tx_count"),
         F.col("revenue_sum").cast("double").alias("total_revenue"),
-        (F.col("discount_sum") / F.col("tx_count")).alias("avg_discount"),
+        (F.col("discount_sum").cast("double") / F.col("tx_count")).alias("avg_discount"),
         (F.col("quantity_sum") / F.col("tx_count")).alias("avg_quantity"),
     )
 
@@ -157,7 +157,7 @@ def sampled_sales_summary(enriched_sample: DataFrame, fraction: float,
     return enriched_sample.groupBy(*keys).agg(
         F.round(F.count(F.lit(1)) / F.lit(fraction)).cast("long").alias("est_tx_count"),
         (F.sum(revenue_decimal()).cast("double") / F.lit(fraction)).alias("est_total_revenue"),
-        F.avg("discount").alias("avg_discount"),
+        exact_mean("discount").alias("avg_discount"),
         F.avg("quantity").alias("avg_quantity"),
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.sales import instant_as_ntz, ntz_as_instant, revenue_decimal
+from tillroll.functions.sales import exact_mean, instant_as_ntz, ntz_as_instant, revenue_decimal
 from tillroll.operators.enrich import enrich_broadcast
 from tillroll.operators.features import discount_filter, featured
 
@@ -36,7 +36,7 @@ def hourly_summary(feed: DataFrame, dim: DataFrame, lateness: str = "1 hour",
             .groupBy(F.window("_event", "1 hour").alias("w"), "category", "region", "tier")
             .agg(F.count(F.lit(1)).alias("tx_count"),
                  F.sum(revenue_decimal()).cast("double").alias("total_revenue"),
-                 F.avg("discount").alias("avg_discount"),
+                 exact_mean("discount").alias("avg_discount"),
                  F.avg("quantity").alias("avg_quantity"))
             .select(instant_as_ntz(F.col("w.start")).alias("window_start"), "category", "region", "tier",
                     "tx_count", "total_revenue", "avg_discount", "avg_quantity"))
