@@ -99,3 +99,24 @@ def test_bootstrap_interval_brackets_the_estimate(spark, root):
             assert r.speedup == 1.0
         if r.ci_low is not None and r.runs >= 2 and r.baseline_runs >= 2:
             assert r.ci_low <= r.ci_high
+
+
+@pytest.mark.parametrize("which", ["sf0.01", "odd"])
+def test_runtime_model_tracks_observed_medians(spark, data_dir, which):
+    from tillroll.operators.model import _known_runs
+    from tillroll.operators.runs import CLUSTERS, SIZES
+
+    root = f"{data_dir}/{which}"
+    pred = report.runtime_model(spark, root)
+    rows = pred.collect()
+    assert len(rows) == 72 and all(r.predicted_s > 0 for r in rows)
+    assert len({r.train_rows for r in rows}) == 1
+    history = read_table(spark, root, "run_history")
+    variants = read_table(spark, root, "variant_options")
+    observed = (_known_runs(history, variants, SIZES, CLUSTERS)
+                .groupBy("cluster", "variant", "size")
+                .agg(F.count(F.lit(1)).alias("n"), F.median("total_s").alias("med")))
+    cells = pred.join(observed, ["cluster", "variant", "size"]).where("n >= 3").collect()
+    assert cells
+    close = [abs(r.predicted_s / r.med - 1) <= 0.25 for r in cells]
+    assert sum(close) >= 0.9 * len(close)

@@ -50,7 +50,7 @@ def runtime_model(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] =
     model = Pipeline(stages=[
         VectorAssembler(inputCols=cols, outputCol="features"),
         GBTRegressor(featuresCol="features", labelCol="label", lossType="absolute",
-                     maxDepth=6, maxIter=60, stepSize=0.2, seed=seed),
+                     maxDepth=6, maxIter=40, stepSize=0.25, seed=seed),
     ]).fit(train)
     cells = _features(grid(variants, sizes, clusters), variants, sizes, clusters)
     return (model.transform(cells)
