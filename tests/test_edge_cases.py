@@ -176,3 +176,21 @@ def test_revenue_rounds_half_away_from_zero_on_the_shortest_decimal(spark):
         product = r.price * r.quantity * (1.0 - r.discount)
         want = float(Decimal(repr(product)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP))
         assert r.revenue == want, (r, repr(product))
+
+
+def test_positions_under_any_partitioning(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    @settings(max_examples=8, deadline=None)
+    @given(values=st.lists(st.tuples(st.integers(-5, 5), st.text(max_size=3)), min_size=1,
+                           max_size=60, unique=True),
+           parts=st.integers(1, 7))
+    def check(values, parts):
+        df = spark.createDataFrame(values, "a int, b string")
+        out = with_position(df, [F.desc("a"), F.asc("b")], partitions=parts).collect()
+        want = sorted(values, key=lambda v: (-v[0], v[1].encode("utf-8")))
+        assert [(r.a, r.b) for r in sorted(out, key=lambda r: r.position)] == want
+        assert sorted(r.position for r in out) == list(range(1, len(values) + 1))
+
+    check()

@@ -2,6 +2,7 @@
 
 from tillroll.functions.sales import (
     complete_row,
+    exact_mean,
     net_revenue,
     price_bucket,
     revenue_decimal,
@@ -12,6 +13,7 @@ from tillroll.functions.text import normalised_key
 
 __all__ = [
     "complete_row",
+    "exact_mean",
     "net_revenue",
     "price_bucket",
     "revenue_decimal",
