@@ -83,3 +83,11 @@ def test_no_python_evaluation_in_query_plans(spark, small):
         plan = plan_of(fn(spark, small))
         assert "EvalPython" not in plan and "PythonUDF" not in plan, fn.__name__
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan, fn.__name__
+
+
+def test_shuffle_join_stays_sort_merge_after_adaptive_replanning(spark, small):
+    df = sales.enrich_shuffle(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    assert "isFinalPlan=true" in final
+    assert "SortMergeJoin" in final and "BroadcastHashJoin" not in final
