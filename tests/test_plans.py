@@ -91,3 +91,12 @@ def test_shuffle_join_stays_sort_merge_after_adaptive_replanning(spark, small):
     final = df._jdf.queryExecution().executedPlan().toString()
     assert "isFinalPlan=true" in final
     assert "SortMergeJoin" in final and "BroadcastHashJoin" not in final
+
+
+def test_rank_reads_the_feed_twice(spark, small):
+    df = sales.rank_in_category(spark, small)
+    df.collect()
+    final = df._jdf.queryExecution().executedPlan().toString()
+    scans = [line for line in final.splitlines()
+             if "FileScan parquet" in line and "transactions.parquet" in line]
+    assert len(scans) == 2, final
