@@ -100,3 +100,15 @@ def test_rank_reads_the_feed_twice(spark, small):
     scans = [line for line in final.splitlines()
              if "FileScan parquet" in line and "transactions.parquet" in line]
     assert len(scans) == 2, final
+
+
+def test_cache_options_add_their_steps_and_leave_nothing_cached(spark, small):
+    from tillroll.plans.sales_job import SalesOptions, SalesRun
+
+    opts = SalesOptions(cache=True, cache_prefilter=True, broadcast=True, coalesce=2)
+    with SalesRun(spark, pipeline.loader(small), opts, label="6k_local_cache_both") as run:
+        result = run.run()
+    assert {"2_cache_prefilter", "3_cache"} <= set(result.checkpoints)
+    assert result.partitions is not None and result.partitions <= 2
+    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert result.summary.count() == result.stage_rows["5_groupby"]
