@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.llm import packing, quality
+from tillroll.llm import near_dup, packing, quality
 from tillroll.sources.tables import read_table
 
 
@@ -16,3 +16,8 @@ def document_quality(spark: SparkSession, root: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
     """Every document's token pieces, each with its place in a sequence of 4096 tokens."""
     return packing.pack_documents(read_table(spark, root, "documents"), with_ids=False)
+
+
+def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of word pairs are at least 80% alike."""
+    return near_dup.near_duplicates(read_table(spark, root, "documents"), words=2)
