@@ -7,7 +7,9 @@ twelve collections agree, which a pair at similarity 0.8 misses once in ten
 thousand times, and a closer pair less often.
 
 Equal sets are one node from the start. Within a table's bucket, members are
-compared with a few hubs, and what these comparisons connect needs no further one;
+compared with a few hubs, first those that meet most others: a text that many copies
+differ from in their own ways is nearer to each than they are to one another. What
+these comparisons connect needs no further one;
 buckets that still hold unconnected members get more hubs in the next round, until
 every pair that met is either connected or compared. Similarity is always measured
 on the full sets.
@@ -32,7 +34,7 @@ from tillroll.llm.hashing import mix, shingle_set
 
 COLLECTIONS = 12
 FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 2 * COLLECTIONS, np.uint64) | np.uint64(1)
-HUBS_GROW = 8
+FIRST_HUBS, HUBS_GROW = 4, 32
 
 
 def half_keys(shingles: np.ndarray) -> np.ndarray:
@@ -91,22 +93,26 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         F.xxhash64(F.lit(100 * i + j), F.col("halves")[i], F.col("halves")[j])
         for i, j in combinations(range(COLLECTIONS), 2)])
     met = nodes.select("node", "n", "doc", F.explode(tables).alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.min("node").alias("lo"), F.max("node").alias("hi")).where("lo != hi")
-    members = stored(met.join(shared.select("bucket"), "bucket"), "buckets")
+    shared = met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
+    members = stored(met.join(shared, "bucket"), "buckets")
     texts = members.select("node", "doc").distinct().join(
         docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
                     F.col(text).alias("text")), "doc").dropDuplicates(["node"])
-    texts = stored(texts.select("node", "text"), "texts")
+    # near copies compress so well that the stored size hides how large they are: never broadcast them
+    texts = stored(texts.select("node", "text"), "texts").hint("merge")
 
     links = docs.sparkSession.createDataFrame([], "a long, b long")
     groups = links.selectExpr("a id", "b root")
-    members, hubs = members.select("bucket", "node", "n", F.col("node").alias("root")), 1
+    met_most = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    members = stored(members.join(met_most, "node").select(
+        "bucket", F.struct("rank", "node").alias("rank"), "node", "n", F.col("node").alias("root")), "buckets")
+    hubs = FIRST_HUBS
     while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("node")
+        order = Window.partitionBy("bucket").orderBy("rank")
         first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place")
-        hub = first.select("bucket", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
+        hub = first.select("bucket", F.col("rank").alias("rank_a"), F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
         pairs = members.join(hub, "bucket").where(
-            f"a < node and root != root_a and 100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
+            f"rank_a < rank and root != root_a and 100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
         pairs = pairs.select("a", F.col("node").alias("b")).distinct()
         pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
         found = stored(similar(pairs, words, percent), "similar")
@@ -117,7 +123,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         rest = members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("root")
         rest = rest.join(groups.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-        members = stored(rest.join(split.select("bucket"), "bucket").select("bucket", "node", "n", "root"), "buckets")
+        members = stored(rest.join(split.select("bucket"), "bucket").select(*members.columns), "buckets")
         hubs *= HUBS_GROW
 
     root = F.coalesce("root", "node")
