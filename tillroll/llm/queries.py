@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.llm import near_dup, packing, quality
+from tillroll.llm import near_dup, packing, quality, repeats
 from tillroll.sources.tables import read_table
 
 
@@ -21,3 +22,12 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose sets of word pairs are at least 80% alike."""
     return near_dup.near_duplicates(read_table(spark, root, "documents"), words=2)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """What is left of every document without strings of 400 bytes that occur more than once."""
+    docs = read_table(spark, root, "documents").select("doc_id", "text")
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return repeats.remove_repeats(docs).select(
+        "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
