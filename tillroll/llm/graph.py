@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
 
+FIRST_HUBS, HUBS_GROW = 4, 32
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """``df`` written to the shared work folder and read again.
@@ -42,3 +46,42 @@ def connected(links: DataFrame) -> DataFrame:
         if now == before or not now["n"]:
             return edges.select(F.col("a").alias("id"), F.col("b").alias("root"))
         before = now
+
+
+def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame], may_link: str) -> DataFrame:
+    """Connected groups of nodes that meet in buckets and are found alike: ``id`` and ``root``.
+
+    ``members`` has bucket, node, size (of the bucket) and what ``may_link`` needs, an SQL
+    condition on one member's columns and the other's, which end in ``_a``. ``compare``
+    returns those of the pairs ``a``, ``b`` that are alike.
+
+    A bucket's members are compared with a few hubs, first those that meet most others:
+    a text that many copies differ from in their own ways is nearer to each than they are
+    to one another. What is connected then needs no further comparison. Buckets whose
+    other members aren't all connected get more hubs in the next round, until every pair
+    that met is connected or compared.
+    """
+    facts = [c for c in members.columns if c not in ("bucket", "node", "size")]
+    met_most = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
+    members = stored(members.join(met_most, "node").select(
+        "bucket", "node", *facts, F.struct("rank", "node").alias("rank"), F.col("node").alias("root")), "buckets")
+    links = members.sparkSession.createDataFrame([], "a long, b long")
+    groups = links.selectExpr("a id", "b root")
+    hubs = FIRST_HUBS
+    while not members.isEmpty():
+        order = Window.partitionBy("bucket").orderBy("rank")
+        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place")
+        hub = first.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "rank", "root", *facts)])
+        pairs = members.join(hub, "bucket").where(f"rank_a < rank and root != root_a and {may_link}")
+        pairs = pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+        found = stored(compare(pairs), "alike")
+        if not found.isEmpty():
+            links = links.union(found)
+            groups = connected(links)
+        # hubs have met everyone in their buckets; go on where the rest isn't connected yet
+        rest = members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("root")
+        rest = rest.join(groups.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
+        split = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
+        members = stored(rest.join(split.select("bucket"), "bucket").select(*members.columns), "buckets")
+        hubs *= HUBS_GROW
+    return groups

@@ -6,13 +6,8 @@ one table: 66 tables from 24 minhashes. Two documents meet when any two of the
 twelve collections agree, which a pair at similarity 0.8 misses once in ten
 thousand times, and a closer pair less often.
 
-Equal sets are one node from the start. Within a table's bucket, members are
-compared with a few hubs, first those that meet most others: a text that many copies
-differ from in their own ways is nearer to each than they are to one another. What
-these comparisons connect needs no further one;
-buckets that still hold unconnected members get more hubs in the next round, until
-every pair that met is either connected or compared. Similarity is always measured
-on the full sets.
+Equal sets are one node from the start. Every two documents that meet are compared
+on their full sets, unless other comparisons have connected them already.
 
 A document without words is linked with nothing. Rows may repeat; a null id takes
 part in groups but never names one.
@@ -26,15 +21,14 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import connected, stored
+from tillroll.llm.graph import link_members, stored
 from tillroll.llm.hashing import mix, shingle_set
 
 COLLECTIONS = 12
 FACTORS = np.random.Generator(np.random.PCG64(7)).integers(0, 2**64, 2 * COLLECTIONS, np.uint64) | np.uint64(1)
-FIRST_HUBS, HUBS_GROW = 4, 32
 
 
 def half_keys(shingles: np.ndarray) -> np.ndarray:
@@ -101,31 +95,12 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     # near copies compress so well that the stored size hides how large they are: never broadcast them
     texts = stored(texts.select("node", "text"), "texts").hint("merge")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    groups = links.selectExpr("a id", "b root")
-    met_most = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
-    members = stored(members.join(met_most, "node").select(
-        "bucket", F.struct("rank", "node").alias("rank"), "node", "n", F.col("node").alias("root")), "buckets")
-    hubs = FIRST_HUBS
-    while not members.isEmpty():
-        order = Window.partitionBy("bucket").orderBy("rank")
-        first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place")
-        hub = first.select("bucket", F.col("rank").alias("rank_a"), F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("root").alias("root_a"))
-        pairs = members.join(hub, "bucket").where(
-            f"rank_a < rank and root != root_a and 100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
-        pairs = pairs.select("a", F.col("node").alias("b")).distinct()
+    def compare(pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
-        found = stored(similar(pairs, words, percent), "similar")
-        if not found.isEmpty():
-            links = links.union(found)
-            groups = connected(links)
-        # hubs have met everyone in their buckets; go on where the rest isn't connected yet
-        rest = members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("root")
-        rest = rest.join(groups.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
-        split = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-        members = stored(rest.join(split.select("bucket"), "bucket").select(*members.columns), "buckets")
-        hubs *= HUBS_GROW
+        return similar(pairs, words, percent)
 
+    groups = link_members(members.select("bucket", "node", "size", "n"), compare,
+                          f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
     root = F.coalesce("root", "node")
     named = nodes.select("node", "doc.id").join(groups.toDF("node", "root"), "node", "left").select("node", "id", root.alias("root"))
     names = named.join(named.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")
@@ -134,3 +109,10 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         "component_id", F.when(empty, F.col("id")).otherwise(F.col("component_id")))
     return found.select(F.col("id").alias(key), "n_shingles", "component_id",
                         F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)).alias("kept"))
+
+
+def keep_one_of_each_group(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
+                           text: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose key is the smallest of their group, with the same columns."""
+    go = near_duplicates(docs, words, percent, key, text).where("not kept").select(key)
+    return docs.join(go, key, "left_anti").select(*docs.columns)

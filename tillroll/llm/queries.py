@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import near_dup, packing, quality, repeats
+from tillroll.llm import fuzzy_lines, near_dup, packing, quality, repeats
 from tillroll.sources.tables import read_table
 
 
@@ -31,3 +31,8 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", size.alias("n_bytes"), (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that repeat an earlier one, or nearly so: where they are and which line stays."""
+    return fuzzy_lines.repeated_lines(read_table(spark, root, "documents"))

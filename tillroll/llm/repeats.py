@@ -175,3 +175,14 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     kind = marked.schema["row"].dataType.simpleString()
     done = marked.mapInArrow(cut, f"row {kind}, kept binary, removed array<struct<start: bigint, `end`: bigint>>")
     return done.select(*[F.col("row").getField(c).alias(c) for c in columns], "kept", "removed")
+
+
+def cut_repeats(docs: DataFrame, length: int = 240, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with repeated strings cut from the text; a document that has no words left goes.
+
+    Where a cut splits a character, its remains go too.
+    """
+    cut = remove_repeats(docs, length, key, text)
+    whole = F.size("removed") == 0
+    left = F.when(whole, F.col(text)).otherwise(F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", ""))
+    return cut.withColumn(text, left).where(whole | F.col(text).rlike(r"\S")).select(*docs.columns)
