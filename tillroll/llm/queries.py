@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fuzzy_lines, near_dup, packing, quality, repeats
+from tillroll.llm import fuzzy_lines, licenses, near_dup, packing, quality, repeats, wrappers
 from tillroll.sources.tables import read_table
 
 
@@ -36,3 +36,14 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines that repeat an earlier one, or nearly so: where they are and which line stays."""
     return fuzzy_lines.repeated_lines(read_table(spark, root, "documents"))
+
+
+def license_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Licence phrases and notices of every document."""
+    return licenses.licenses(read_table(spark, root, "documents"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every web page."""
+    texts = wrappers.extract_text(read_table(spark, root, "pages"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
