@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fuzzy_lines, licenses, near_dup, packing, quality, repeats, wrappers
+from tillroll.llm import fuzzy_lines, licenses, near_dup, nearest, packing, quality, repeats, wrappers
 from tillroll.sources.tables import read_table
 
 
@@ -47,3 +47,8 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """The main text of every web page."""
     texts = wrappers.extract_text(read_table(spark, root, "pages"))
     return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest others of every twentieth vector."""
+    return nearest.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
