@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fuzzy_lines, licenses, near_dup, nearest, packing, quality, repeats, wrappers
+from tillroll.llm import fuzzy_lines, licenses, near_dup, nearest, packing, pieces, quality, repeats, wrappers
 from tillroll.sources.tables import read_table
 
 
@@ -52,3 +52,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """The 20 nearest others of every twentieth vector."""
     return nearest.nearest(read_table(spark, root, "embeddings"), F.col("vec_id") % 20 == 0)
+
+
+def document_pieces(spark: SparkSession, root: str) -> DataFrame:
+    """Piece ids of every document, and the text that they decode to."""
+    model = pieces.read_pieces()
+    return pieces.decode_ids(pieces.encode_texts(read_table(spark, root, "documents"), model), model)
