@@ -46,11 +46,11 @@ def sketch_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def line_sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
     """doc, line, node and sketch of every line that has words."""
-    rows = docs.select(F.col(key).alias("doc"), F.col(text).cast("binary").alias("text"))
+    rows = docs.select(F.col(key).alias("doc"), F.lower(text).cast("binary").alias("text"))
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [sketch_lines((t.as_py() or b"").lower()) for t in batch.column(1)]
+            found = [sketch_lines(t.as_py() or b"") for t in batch.column(1)]
             line, whole, bits = map(np.concatenate, zip(*found))
             row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
             yield pa.RecordBatch.from_arrays(
