@@ -154,6 +154,11 @@ def heap_by_step(spark: SparkSession, root: str, size: str = "3M") -> DataFrame:
     return R.heap_by_step(_runs(spark, root), size)
 
 
+def heap_steps(spark: SparkSession, root: str, size: str = "3M") -> DataFrame:
+    """The steps that the heap-by-step comparison shows, per storage layout and in step order."""
+    return R.heap_steps(heap_by_step(spark, root, size)).orderBy("cluster", "step_no")
+
+
 HEAP_BY_STEP_SQL = f"""
 WITH {LATEST_SQL},
 e AS (SELECT p.cluster, p.variant, unnest(map_entries(p.checkpoints)) AS kv FROM parsed p
@@ -163,6 +168,8 @@ SELECT e.cluster, e.variant, CAST(st.step_no AS INTEGER) AS step_no, st.step, kv
 FROM e JOIN steps st ON st.step = kv.key WHERE kv.value.ram_mb IS NOT NULL
 """
 
+HEAP_STEPS_SQL = f"SELECT DISTINCT cluster, step_no, step FROM ({HEAP_BY_STEP_SQL})"
+
 
 def run_summary(spark: SparkSession, root: str) -> DataFrame:
     """Every label's latest total and peak heap, rounded, in label order."""

@@ -19,7 +19,8 @@ from tillroll.streaming.ingest import IngestPaths, read_ingested, run_ingest
 
 
 def _feed(spark: SparkSession, root: str, table: str = "transactions", schema=TRANSACTIONS):
-    return file_stream(spark, root, f"{table}.parquet", schema)
+    # as a glob, the path may be one file or a folder of part files
+    return file_stream(spark, f"{root.rstrip('/')}/{table}[.]parquet", schema=schema)
 
 
 def _paths(spark: SparkSession, name: str) -> IngestPaths:

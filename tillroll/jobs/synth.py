@@ -11,15 +11,10 @@ from tillroll.sources.generator import generate_transactions as generate
 from tillroll.sources.tables import read_table
 
 
-def _feed_rows(spark: SparkSession, root: str) -> int:
-    """Size of the real feed; stand-ins are made at the same size."""
-    return read_table(spark, root, "transactions").count()
-
-
-def generate_transactions(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
-    """A seeded stand-in for the transactions feed, as many rows as the real feed."""
+def generate_transactions(spark: SparkSession, root: str, seed: int = 42, n_rows: int = 120_000) -> DataFrame:
+    """A seeded stand-in for the transactions feed, of any size."""
     bands = read_table(spark, root, "price_bands")
-    return generate(spark, bands, _feed_rows(spark, root), seed)
+    return generate(spark, bands, n_rows, seed)
 
 
 def export_dataset(df: DataFrame, target: str) -> DataFrame:
@@ -29,8 +24,8 @@ def export_dataset(df: DataFrame, target: str) -> DataFrame:
 
 
 def csv_dataset_export(spark: SparkSession, root: str, seed: int = 42,
-                       target: str | None = None) -> DataFrame:
-    """A generated dataset, the size of the real feed, exported as CSV; rows and bytes."""
+                       target: str | None = None, n_rows: int = 120_000) -> DataFrame:
+    """A generated dataset of any size exported as CSV; rows and bytes."""
     bands = read_table(spark, root, "price_bands")
-    data = generate(spark, bands, _feed_rows(spark, root), seed)
+    data = generate(spark, bands, n_rows, seed)
     return export_dataset(data, target or f"{work_dir(spark, 'datasets')}/transactions")

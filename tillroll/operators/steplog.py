@@ -44,7 +44,7 @@ def run_records(lines: DataFrame, variants: DataFrame) -> DataFrame:
 
 def step_line_reason():
     """First failing check of a step line, or null when the line can feed a record."""
-    return (F.when(~F.col("step").isin(*STEPS), F.lit("unknown_step"))
+    return (F.when(F.col("step").isNull() | ~F.col("step").isin(*STEPS), F.lit("unknown_step"))
             .when(F.col("elapsed_s").isNull(), F.lit("elapsed_missing"))
             .when(F.col("elapsed_s") < 0, F.lit("elapsed_negative"))
             .when(F.col("ram_mb").isNull(), F.lit("ram_missing"))

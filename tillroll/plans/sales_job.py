@@ -57,11 +57,14 @@ class SalesOptions:
 def session_for(spark: SparkSession, options: SalesOptions) -> SparkSession:
     """A sibling session whose SQL settings follow ``options``.
 
-    It shares the SparkContext and cache with ``spark`` but has its own
-    configuration, so the caller's settings stay as they were. Tables the run
+    It shares the SparkContext and cache with ``spark`` and starts from the
+    caller's SQL settings, but has its own configuration, so the caller's settings stay as they were. Tables the run
     reads must be loaded through this session.
     """
     s = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if spark.conf.isModifiable(key):
+            s.conf.set(key, value)
     flag = "true" if options.aqe else "false"
     s.conf.set("spark.sql.adaptive.enabled", flag)
     s.conf.set("spark.sql.adaptive.coalescePartitions.enabled", flag)

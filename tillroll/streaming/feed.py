@@ -10,11 +10,16 @@ from pyspark.sql import types as T
 from tillroll.sources.schemas import TRANSACTIONS
 
 
-def file_stream(spark: SparkSession, folder: str, pattern: str = "*.parquet",
+def file_stream(spark: SparkSession, folder: str, pattern: str | None = None,
                 schema: T.StructType = TRANSACTIONS, max_files_per_trigger: int | None = None,
                 fmt: str = "parquet") -> DataFrame:
-    """Files landing in ``folder`` (matching ``pattern``) as a stream with a declared schema."""
-    reader = spark.readStream.schema(schema).format(fmt).option("pathGlobFilter", pattern)
+    """Files landing in ``folder`` as a stream with a declared schema.
+
+    ``folder`` may be a glob; ``pattern`` keeps only files whose own names match it.
+    """
+    reader = spark.readStream.schema(schema).format(fmt)
+    if pattern:
+        reader = reader.option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.load(folder)

@@ -22,8 +22,9 @@ def _interval(duration: str) -> Column:
 
 
 def on_time(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
-    """Rows that arrived at most ``lateness`` after their sale time."""
-    return feed.where(F.col("ingest_ts") <= F.col("tx_ts") + _interval(lateness))
+    """Rows not known to have arrived more than ``lateness`` after their sale time."""
+    late = F.col("ingest_ts") > F.col("tx_ts") + _interval(lateness)
+    return feed.where(~F.coalesce(late, F.lit(False)))
 
 
 def hourly_summary(feed: DataFrame, dim: DataFrame, lateness: str = "1 hour",
