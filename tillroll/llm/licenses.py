@@ -58,17 +58,16 @@ def postings(docs: DataFrame) -> DataFrame:
     """The index: word, notice, at (its place in the notice) and idf."""
     vocabulary = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
     seen = docs.select(F.explode(F.array_intersect(words_of("text"), F.array(*map(F.lit, vocabulary)))).alias("word"))
-    seen = seen.groupBy("word").agg(F.count("*").alias("n")).crossJoin(F.broadcast(docs.agg(F.count("*").alias("docs"))))
+    seen = seen.groupBy("word").agg(F.count("*").alias("n"))
     rows = [(word, number, at) for number, (_, notice, _) in enumerate(NOTICES) for at, word in enumerate(notice.split())]
-    index = docs.sparkSession.createDataFrame(rows, "word string, notice int, at int").join(seen, "word")
-    return index.select("word", "notice", "at", F.log((F.col("docs") + 1) / F.col("n")).alias("idf"))
+    index = docs.sparkSession.createDataFrame(rows, "word string, notice int, at int").join(seen, "word", "left")
+    n_docs = docs.count()
+    return index.select("word", "notice", "at", F.log((n_docs + 1) / F.coalesce("n", F.lit(1))).alias("idf"))
 
 
 def found_notices(docs: DataFrame) -> DataFrame:
     """Notices in documents (doc, text): doc, label and score, the share of the notice's word weight found."""
     index = [r.asDict() for r in postings(docs).collect()]  # one row for each word of each notice
-    if not index:
-        return docs.sparkSession.createDataFrame([], "doc long, label string, score double")
     spark = docs.sparkSession
     idf = {r["word"]: r["idf"] for r in index}
     total = {n: sum(r["idf"] for r in index if r["notice"] == n) for n in {r["notice"] for r in index}}
@@ -88,13 +87,12 @@ def found_notices(docs: DataFrame) -> DataFrame:
     verdict = F.lit(False)
     label, weight = F.lit(None).cast("string"), F.lit(1.0)
     for number, (name, notice, phrase) in enumerate(NOTICES):
-        if number in total:
-            here = F.col("it.notice") == number
-            key_at = notice.split().index(phrase.split()[0])
-            while notice.split()[key_at:key_at + len(phrase.split())] != phrase.split():
-                key_at += 1
-            verdict = F.when(here, stands_at(words, F.col("it.start") + key_at, phrase)).otherwise(verdict)
-            label, weight = F.when(here, name).otherwise(label), F.when(here, total[number]).otherwise(weight)
+        here = F.col("it.notice") == number
+        key_at = notice.split().index(phrase.split()[0])
+        while notice.split()[key_at:key_at + len(phrase.split())] != phrase.split():
+            key_at += 1
+        verdict = F.when(here, stands_at(words, F.col("it.start") + key_at, phrase)).otherwise(verdict)
+        label, weight = F.when(here, name).otherwise(label), F.when(here, total[number]).otherwise(weight)
     return checked.where(verdict).select("doc", label.alias("label"), F.least(
         F.lit(1.0), F.col("it.weight") / F.greatest(weight, F.lit(1e-9))).alias("score"))
 
