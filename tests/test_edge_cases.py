@@ -19,20 +19,20 @@ T0 = dt.datetime(2026, 3, 1, 12, 0, 0, 123456)
 # Made-up sales rows: discount at the filter bound, prices at the bucket bounds, a three-way
 # revenue tie, a half-cent revenue, an unknown category and rows with null or NaN.
 EDGE_ROWS = [
-    (1, 1, 1, 49.99, 0.1, "Books", "paypal", "Asia"),
-    (2, 2, 2, 50.0, 0.101, "Books", "paypal", "Asia"),
-    (3, 3, 1, 299.99, 0.2, "Sports", "crypto", "Europe"),
-    (4, 4, 1, 300.0, 0.5, "Sports", "crypto", "Europe"),
-    (5, 5, 2, 150.0, 0.5, "Sports", "crypto", "Europe"),
-    (6, 6, 3, 100.0, 0.5, "Sports", "paypal", "Africa"),
-    (7, 7, 1, 100.0, 0.5, "Sports", "paypal", "Africa"),
-    (8, 8, 1, 2.01, 0.5, "Unlisted", "paypal", "Asia"),
-    (9, 9, 1, None, 0.3, "Toys", "paypal", "Asia"),
-    (10, 10, 1, 10.0, 0.3, "Toys", None, "Asia"),
-    (11, 11, 1, float("nan"), 0.3, "Toys", "paypal", "Asia"),
+    (1, 1, 1, 49.99, 0.1, "Stationery", "card", "Alpine"),
+    (2, 2, 2, 50.0, 0.101, "Stationery", "card", "Alpine"),
+    (3, 3, 1, 299.99, 0.2, "Outdoor", "invoice", "Iberia"),
+    (4, 4, 1, 300.0, 0.5, "Outdoor", "invoice", "Iberia"),
+    (5, 5, 2, 150.0, 0.5, "Outdoor", "invoice", "Iberia"),
+    (6, 6, 3, 100.0, 0.5, "Outdoor", "card", "Baltics"),
+    (7, 7, 1, 100.0, 0.5, "Outdoor", "card", "Baltics"),
+    (8, 8, 1, 2.01, 0.5, "Unlisted", "card", "Alpine"),
+    (9, 9, 1, None, 0.3, "Board Games", "card", "Alpine"),
+    (10, 10, 1, 10.0, 0.3, "Board Games", None, "Alpine"),
+    (11, 11, 1, float("nan"), 0.3, "Board Games", "card", "Alpine"),
 ]
 
-DIM = [("Books", "media", "C"), ("Sports", "lifestyle", "B"), ("Toys", "kids", "C")]
+DIM = [("Stationery", "office", "C"), ("Outdoor", "leisure", "B"), ("Board Games", "leisure", "C")]
 
 
 @pytest.fixture(scope="module")
@@ -81,17 +81,17 @@ def test_summary_both_joins(edge, dim):
     disc = discount_filter(featured(edge))
     for joined in (enrich_broadcast(disc, dim), enrich_shuffle(disc, dim, salt_buckets=4)):
         rows = {(r.category, r.region, r.tier): r for r in agg.sales_summary(joined).collect()}
-        assert set(rows) == {("Sports", "Europe", "B"), ("Sports", "Africa", "B"),
-                             ("Books", "Asia", "C"), ("Unlisted", "Asia", None)}
-        eu = rows[("Sports", "Europe", "B")]
+        assert set(rows) == {("Outdoor", "Iberia", "B"), ("Outdoor", "Baltics", "B"),
+                             ("Stationery", "Alpine", "C"), ("Unlisted", "Alpine", None)}
+        eu = rows[("Outdoor", "Iberia", "B")]
         assert eu.tx_count == 3 and eu.total_revenue == 539.99
         assert abs(eu.avg_discount - 0.4) < 1e-12 and abs(eu.avg_quantity - 4 / 3) < 1e-12
-        assert rows[("Unlisted", "Asia", None)].total_revenue == 1.01
+        assert rows[("Unlisted", "Alpine", None)].total_revenue == 1.01
 
 
 def test_duplicate_dimension_is_rejected(spark, edge):
-    bad = category_dimension(spark.createDataFrame(DIM + [("Books", "other", "A")], CATEGORY_META))
-    with pytest.raises(Exception, match="repeats the category value: Books"):
+    bad = category_dimension(spark.createDataFrame(DIM + [("Stationery", "other", "A")], CATEGORY_META))
+    with pytest.raises(Exception, match="repeats the category value: Stationery"):
         bad.collect()
     disc = discount_filter(featured(edge))
     for joined in (enrich_broadcast(disc, bad), enrich_shuffle(disc, bad, salt_buckets=2)):
