@@ -1,10 +1,11 @@
 """Removal of lines that repeat others, exactly or with a few changes.
 
 Lines are compared in lower case with white space evened out. Equal lines are one node.
-Every other pair is found by SimHash: a line's 64 bits are cut into five blocks, and two
-lines at most three bits apart agree in at least two of them, so they meet under one of
-ten keys. Lines that meet count as alike when their edit similarity is at least 0.9. Of
-each connected group, the first line of the smallest document id stays.
+Every other pair is found by SimHash over distinct words, so that a mark between all
+words of many lines doesn't make them look alike. A line's 64 bits are cut into five
+blocks, and two lines at most three bits apart agree in at least two of them, so they
+meet under one of ten keys. Lines that meet count as alike when their edit similarity is
+at least 0.9. Of each connected group, the first line of the smallest document id stays.
 
 Lines without words are left alone. A null text has no lines and stays null.
 """
@@ -19,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import link_members, stored
+from tillroll.llm.graph import discard, link_members, stored
 from tillroll.llm.hashing import mix, word_hashes
 
 BLOCKS = (13, 13, 13, 13, 12)  # bits
@@ -36,11 +37,15 @@ def sketch_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(words) or not len(data):
         return lines[:0], words[:0], words[:0]
     starts = np.concatenate([[0], np.cumsum(counts[lines])[:-1]])
-    place = (np.arange(len(words)) - np.repeat(starts, counts[lines])).astype(np.uint64)
+    owner = np.repeat(np.arange(len(lines)), counts[lines])
+    place = (np.arange(len(words)) - starts[owner]).astype(np.uint64)
     whole = mix(np.add.reduceat(mix(words + mix(place + np.uint64(1))), starts))
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
+    once = np.sort(np.unique(words ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1])
+    starts = np.flatnonzero(np.diff(owner[once], prepend=-1))
+    distinct = np.diff(starts, append=len(once))
+    bits = np.unpackbits(words[once].view(np.uint8).reshape(-1, 8), axis=1)
     ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    sketch = np.packbits(2 * ones > counts[lines][:, None], axis=1).view(np.uint64).ravel()
+    sketch = np.packbits(2 * ones > distinct[:, None], axis=1).view(np.uint64).ravel()
     return lines, whole, sketch
 
 
@@ -75,23 +80,25 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     """Every line to remove (key, line) and the one that stays (kept_in, kept_line)."""
     lines = stored(line_sketches(docs, key, text), "lines")
     nodes = lines.groupBy("node").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("sketch").alias("sketch"))
-    met = nodes.select("node", "sketch", "first", F.explode(block_keys("sketch")).alias("bucket"))
+    met = nodes.select("node", "sketch", F.explode(block_keys("sketch")).alias("bucket"))
     shared = met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
     members = stored(met.join(shared, "bucket"), "line_buckets")
 
-    wanted = members.groupBy("first.doc").agg(F.collect_set(F.struct("first.line", "node")).alias("lines"))
+    wanted = nodes.join(members.select("node").distinct(), "node").groupBy("first.doc").agg(F.collect_set(F.struct("first.line", "node")).alias("lines"))
     texts = docs.select(F.col(key).alias("doc"), F.split(F.lower(text), "\n").alias("all")).join(wanted, "doc")
     texts = texts.select("all", F.explode("lines").alias("it")).select(
         F.col("it.node").alias("node"), F.trim(F.regexp_replace(F.get("all", F.col("it.line")), r"\s+", " ")).alias("text"))
-    texts = stored(texts.dropDuplicates(["node"]), "line_texts").hint("merge")
+    texts = stored(texts.dropDuplicates(["node"]), "line_texts")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        pairs = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(
+            texts.toDF("b", "text_b").hint("merge"), "b")
         most = F.floor((1 - ALIKE) * F.greatest(F.length("text_a"), F.length("text_b")) + 1e-9).cast("int")
         return pairs.withColumn("most", most).where("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 
     groups = link_members(members.select("bucket", "node", "size", "sketch"), compare,
-                          f"bit_count(sketch ^ sketch_a) <= {MOST_BITS_APART}")
+                          f"bit_count(sketch ^ sketch_a) <= {MOST_BITS_APART}", hubs=16)
+    discard(members, texts)
     named = nodes.select("node", "first").join(groups.toDF("node", "root"), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
     stays = named.groupBy("root").agg(F.min("first").alias("kept"))

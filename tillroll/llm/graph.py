@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.session import work_dir
 
 FIRST_HUBS, HUBS_GROW = 4, 32
+_folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # what ``stored`` wrote in this run
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -19,7 +21,22 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     """
     path = work_dir(df.sparkSession, "llm", name)
     df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    table = df.sparkSession.read.schema(df.schema).parquet(path)
+    _folders[table] = path
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Delete tables that ``stored`` returned and that no later step reads.
+
+    Spark deletes the shuffle files behind finished steps once the driver's memory is
+    collected, so that is asked for too.
+    """
+    for table in tables:
+        java = table.sparkSession.sparkContext._jvm
+        path = java.org.apache.hadoop.fs.Path(_folders.pop(table))
+        path.getFileSystem(table.sparkSession._jsparkSession.sessionState().newHadoopConf()).delete(path, True)
+        java.System.gc()
 
 
 def connected(links: DataFrame) -> DataFrame:
@@ -48,14 +65,15 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
-def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame], may_link: str) -> DataFrame:
+def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame], may_link: str,
+                 hubs: int = FIRST_HUBS) -> DataFrame:
     """Connected groups of nodes that meet in buckets and are found alike: ``id`` and ``root``.
 
     ``members`` has bucket, node, size (of the bucket) and what ``may_link`` needs, an SQL
     condition on one member's columns and the other's, which end in ``_a``. ``compare``
     returns those of the pairs ``a``, ``b`` that are alike.
 
-    A bucket's members are compared with a few hubs, first those that meet most others:
+    A bucket's members are compared with a few ``hubs``, first those that meet most others:
     a text that many copies differ from in their own ways is nearer to each than they are
     to one another. What is connected then needs no further comparison. Buckets whose
     other members aren't all connected get more hubs in the next round, until every pair
@@ -67,7 +85,6 @@ def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         "bucket", "node", *facts, F.struct("rank", "node").alias("rank"), F.col("node").alias("root")), "buckets")
     links = members.sparkSession.createDataFrame([], "a long, b long")
     groups = links.selectExpr("a id", "b root")
-    hubs = FIRST_HUBS
     while not members.isEmpty():
         order = Window.partitionBy("bucket").orderBy("rank")
         first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place")
@@ -82,6 +99,7 @@ def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         rest = members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("root")
         rest = rest.join(groups.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
         split = rest.groupBy("bucket").agg(F.min("root").alias("lo"), F.max("root").alias("hi")).where("lo != hi")
-        members = stored(rest.join(split.select("bucket"), "bucket").select(*members.columns), "buckets")
+        done, members = members, stored(rest.join(split.select("bucket"), "bucket").select(*members.columns), "buckets")
+        discard(done)
         hubs *= HUBS_GROW
     return groups

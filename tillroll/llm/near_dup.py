@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import link_members, stored
+from tillroll.llm.graph import discard, link_members, stored
 from tillroll.llm.hashing import mix, shingle_set
 
 COLLECTIONS = 12
@@ -93,14 +93,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         docs.select(F.struct(F.col(key).alias("id"), F.xxhash64(text).alias("text_hash")).alias("doc"),
                     F.col(text).alias("text")), "doc").dropDuplicates(["node"])
     # near copies compress so well that the stored size hides how large they are: never broadcast them
-    texts = stored(texts.select("node", "text"), "texts").hint("merge")
+    texts = stored(texts.select("node", "text"), "texts")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts.toDF("a", "text_a"), "a").join(texts.toDF("b", "text_b"), "b")
+        pairs = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(
+            texts.toDF("b", "text_b").hint("merge"), "b")
         return similar(pairs, words, percent)
 
     groups = link_members(members.select("bucket", "node", "size", "n"), compare,
                           f"100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
+    discard(members, texts)
     root = F.coalesce("root", "node")
     named = nodes.select("node", "doc.id").join(groups.toDF("node", "root"), "node", "left").select("node", "id", root.alias("root"))
     names = named.join(named.groupBy("root").agg(F.min("id").alias("component_id")), "root").select("node", "component_id")

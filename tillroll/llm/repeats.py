@@ -15,17 +15,17 @@ across documents. Equality is that of 64-bit hashes. A null text is an empty one
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import stored
+from tillroll.llm.graph import discard, stored
 from tillroll.llm.hashing import mix, prefix_hash, substring_hashes
 
 
-
 def sampled_suffixes(text: bytes, length: int) -> tuple[np.ndarray, ...]:
     """Suffixes that stand for all windows of ``length`` bytes: first and last window, hashes.
 
@@ -89,15 +89,18 @@ class SuffixArrays:
         array, level = self._sorted(samples.select(
             "key", "whole", F.lit(1).cast("long").alias("n"), F.struct("doc", "first", "last").alias("place"))), 0
         while level in self.levels:
-            array, level = self._sorted(array.union(self.levels.pop(level))), level + 1
+            array, level = self._merged(array, self.levels.pop(level)), level + 1
         self.levels[level] = array
 
     def merged(self) -> DataFrame:
         """All entries as one array: key, whole, n (times seen) and one place."""
-        first, *others = self.levels.values()
-        for other in others:
-            first = first.union(other)
-        return self._sorted(first) if others else first
+        arrays = list(self.levels.values())
+        return self._merged(*arrays) if len(arrays) > 1 else arrays[0]
+
+    def _merged(self, *arrays: DataFrame) -> DataFrame:
+        array = self._sorted(reduce(DataFrame.union, arrays))
+        discard(*arrays)
+        return array
 
     @staticmethod
     def _sorted(entries: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def window_hashes(docs: DataFrame, length: int) -> DataFrame:
 
 
 def repeated_windows(docs: DataFrame, length: int, batches: int) -> DataFrame:
-    """Starts of windows that occur elsewhere too, as runs: doc, first, last."""
+    """Starts of windows that occur elsewhere too: doc and runs, a list of first and last."""
     samples = stored(suffixes(docs, length), "samples")
     family = SuffixArrays()
     for i in range(batches):
@@ -138,7 +141,10 @@ def repeated_windows(docs: DataFrame, length: int, batches: int) -> DataFrame:
     hashes = stored(window_hashes(docs.join(places, "doc"), length), "windows")
     again = hashes.groupBy("hash").agg(F.count("*").alias("n")).where("n > 1").select("hash")
     single = hashes.join(again, "hash").select("doc", F.col("start").alias("first"), F.col("start").alias("last"))
-    return whole.union(single)
+    runs = whole.union(single).groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
+    runs = stored(runs, "repeats")
+    discard(samples, array, hashes)
+    return runs
 
 
 def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text: str = "text",
@@ -148,15 +154,15 @@ def remove_repeats(docs: DataFrame, length: int = 400, key: str = "doc_id", text
     Every byte is removed that a string of ``length`` bytes covers which also starts anywhere else.
     """
     columns = docs.drop("kept", "removed").columns
-    rows = docs.select(F.xxhash64(key, text).alias("doc"), F.col(text).alias("text"), F.struct(*columns).alias("row"))
-    runs = repeated_windows(rows.select("doc", "text"), length, batches)
-    runs = runs.groupBy("doc").agg(F.collect_set(F.struct("first", "last")).alias("runs"))
-    marked = rows.join(runs, "doc", "left").select("row", F.col("text").cast("binary"), "runs")
+    runs = repeated_windows(docs.select(F.xxhash64(key, text).alias("doc"), F.col(text).alias("text")), length, batches)
+    rows = docs.select(F.struct(*columns).alias("row"))
+    same = F.xxhash64(F.col("row").getField(key), F.col("row").getField(text)) == F.col("doc")
+    marked = rows.join(runs, same, "left").select("row", "runs")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             kept, removed = [], []
-            for value, runs in zip(batch.column(1), batch.column(2)):
+            for value, runs in zip(batch.column(0).field(text).cast(pa.binary()), batch.column(1)):
                 data, spans = value.as_py() or b"", []
                 for run in sorted(runs.as_py() or [], key=lambda r: r["first"]):
                     if spans and run["first"] <= spans[-1]["end"]:
