@@ -65,6 +65,18 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def nearby(links: DataFrame, steps: int = 4) -> DataFrame:
+    """The smallest id within ``steps`` links of each linked id: columns ``id`` and ``root``.
+
+    One job instead of the many of ``connected``; ids around a common hub get one root.
+    """
+    both = links.union(links.select("b", "a")).toDF("id", "to")
+    found = both.groupBy("id").agg(F.min("to").alias("root")).select("id", F.least("id", "root").alias("root"))
+    for _ in range(steps - 1):
+        found = both.join(found.toDF("to", "root"), "to").groupBy("id").agg(F.min("root").alias("root"))
+    return found
+
+
 def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame], may_link: str,
                  hubs: int = FIRST_HUBS) -> DataFrame:
     """Connected groups of nodes that meet in buckets and are found alike: ``id`` and ``root``.
@@ -76,8 +88,8 @@ def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     A bucket's members are compared with a few ``hubs``, first those that meet most others:
     a text that many copies differ from in their own ways is nearer to each than they are
     to one another. What is connected then needs no further comparison. Buckets whose
-    other members aren't all connected get more hubs in the next round, until every pair
-    that met is connected or compared.
+    other members aren't known to be connected get more hubs in the next round, until every
+    pair that met is connected or compared.
     """
     facts = [c for c in members.columns if c not in ("bucket", "node", "size")]
     met_most = members.groupBy("node").agg((-F.sum("size")).alias("rank"))
@@ -94,7 +106,7 @@ def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         found = stored(compare(pairs), "alike")
         if not found.isEmpty():
             links = links.union(found)
-            groups = connected(links)
+            groups = stored(nearby(links), "groups")
         # hubs have met everyone in their buckets; go on where the rest isn't connected yet
         rest = members.join(first.select("bucket", "node"), ["bucket", "node"], "left_anti").drop("root")
         rest = rest.join(groups.toDF("node", "root"), "node", "left").withColumn("root", F.coalesce("root", "node"))
@@ -102,4 +114,4 @@ def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         done, members = members, stored(rest.join(split.select("bucket"), "bucket").select(*members.columns), "buckets")
         discard(done)
         hubs *= HUBS_GROW
-    return groups
+    return connected(links)
