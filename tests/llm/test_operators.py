@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 from collections import Counter
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -190,3 +191,12 @@ def test_main_text_without_what_surrounds_it(spark):
     assert found[0].text == "Title 0\nOne <two>\nThree four x"
     assert found[1].text == "Title 1\nOne <two>\nThree four x\na\nb"
     assert (found[9].text, found[10].text) == ("", "plain & simple")
+
+
+def test_a_mark_between_all_words_does_not_make_lines_alike():
+    """The words are made up for the test."""
+    lines = [" | ".join(f"{name}{i}" for i in range(12)) for name in ("ash", "birch", "cedar")]
+    number, _, sketch = fuzzy_lines.sketch_lines("\n\n".join(lines).encode())
+    assert number.tolist() == [0, 2, 4]
+    apart = [int(a ^ b).bit_count() for a, b in combinations(sketch, 2)]
+    assert min(apart) > 10
