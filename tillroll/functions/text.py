@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 # zero-width non-joiner, zero-width joiner, word joiner and byte-order mark.
 ZERO_WIDTH = r"[\u200B\u200C\u200D\u2060\uFEFF]"
 
-# Runs of blanks that collapse to one space: white space (space, tab, line breaks)
-# and the non-breaking space.
-BLANK_RUN = r"[\s\u00A0]+"
+# White space of any kind at either end.
+OUTER_SPACE = r"\A\p{IsWhite_Space}+|\p{IsWhite_Space}+\z"
+
+# Runs that collapse to one space: spaces, tabs and non-breaking spaces.
+BLANK_RUN = r"[ \t\u00A0]+"
 
 
 def normalised_key(col: str | Column) -> Column:
-    """Trim outer blanks, collapse inner blank runs, drop zero-width marks, lower-case."""
+    """Trim outer white space, collapse inner blank runs, drop zero-width marks, lower-case."""
     c = F.col(col) if isinstance(col, str) else col
     no_zw = F.regexp_replace(c, ZERO_WIDTH, "")
-    collapsed = F.regexp_replace(no_zw, BLANK_RUN, " ")
-    return F.lower(F.trim(collapsed))
+    trimmed = F.regexp_replace(no_zw, OUTER_SPACE, "")
+    return F.lower(F.regexp_replace(trimmed, BLANK_RUN, " "))

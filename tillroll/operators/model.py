@@ -58,8 +58,9 @@ def runtime_model(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] =
                     F.lit(n_train).cast("long").alias("train_rows")))
 
 
-# Cumulative probabilities of a Poisson(1) count, k = 0..12, from its formula.
-POISSON1_CDF = tuple(sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(13))
+# Cumulative probabilities of a Poisson(1) count from its formula, up to k = 17: what
+# remains is less than the resolution of a uniform double.
+POISSON1_CDF = tuple(sum(math.exp(-1) / math.factorial(j) for j in range(k + 1)) for k in range(18))
 
 
 def poisson1(u: Column) -> Column:
