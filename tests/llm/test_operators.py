@@ -136,6 +136,35 @@ def test_lines_repeated_exactly_or_nearly(spark, nothing):
     assert fuzzy_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def edited(rng: random.Random, line: str, edits: int) -> str:
+    """The line with some characters replaced, left out or added."""
+    found = list(line)
+    for at in rng.sample(range(len(line)), edits):
+        found[at] = rng.choice(["", "x", found[at] + "y"])
+    return "".join(found)
+
+
+def test_lines_alike_are_found_among_all_pairs(spark):
+    """Lines of 5 to 60 words and copies with one changed word or up to a tenth of edits, all made up for the test."""
+    rng = random.Random(8)
+    lines = []
+    for i in range(240):
+        w = words(rng, 5 + i % 56)
+        changed = rng.randrange(len(w))
+        line = " ".join(w)
+        lines += [line, " ".join(w[:changed] + words(rng, 1) + w[changed + 1:]), edited(rng, line, rng.randint(1, len(line) // 10))]
+    df = spark.createDataFrame([(i, line, "") for i, line in enumerate(lines)], DOCS).cache()
+    a, b = df.select(F.col("doc_id").alias("a"), F.col("text").alias("x")), df.select(F.col("doc_id").alias("b"), F.col("text").alias("y"))
+    pairs = a.repartition(8).join(b, F.expr("a < b and 10 * abs(length(x) - length(y)) <= greatest(length(x), length(y))"))
+    root = list(range(len(lines)))
+    for r in sorted(pairs.where("levenshtein(x, y, int(greatest(length(x), length(y)) / 10)) >= 0").select("a", "b").collect()):
+        old, new = max(root[r.a], root[r.b]), min(root[r.a], root[r.b])
+        root = [new if x == old else x for x in root]
+    want = {i for i, r in enumerate(root) if r != i}
+    found = {r.doc_id for r in fuzzy_lines.repeated_lines(df).collect()}
+    assert len(want) > 350 and found <= want and len(found) >= 0.99 * len(want)
+
+
 def test_license_phrases_and_notices(spark, nothing):
     rows = [(1, "Under the MIT license. (Licensed under the Apache License, Version 2.0)", ""), (2, None, ""),
             (3, "x\nThis work is licensed under the GNU General Public License, version 3.", ""), (4, "mit nc license", "")]
@@ -196,7 +225,7 @@ def test_main_text_without_what_surrounds_it(spark):
 def test_a_mark_between_all_words_does_not_make_lines_alike():
     """The words are made up for the test."""
     lines = [" | ".join(f"{name}{i}" for i in range(12)) for name in ("ash", "birch", "cedar")]
-    number, _, sketch = fuzzy_lines.sketch_lines("\n\n".join(lines).encode())
-    assert number.tolist() == [0, 2, 4]
-    apart = [int(a ^ b).bit_count() for a, b in combinations(sketch, 2)]
-    assert min(apart) > 10
+    _, number, _, _, line, key, _ = fuzzy_lines.line_windows(["\n\n".join(lines).encode()])
+    assert sorted(number) == [0, 2, 4]
+    found = [{*key[line == i]} for i in range(3)]
+    assert all(found) and not any(a & b for a, b in combinations(found, 2))

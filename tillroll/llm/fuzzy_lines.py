@@ -1,11 +1,12 @@
 """Removal of lines that repeat others, exactly or with a few changes.
 
-Lines are compared in lower case with white space evened out. Equal lines are one node.
-Every other pair is found by SimHash over distinct words, so that a mark between all
-words of many lines doesn't make them look alike. A line's 64 bits are cut into five
-blocks, and two lines at most three bits apart agree in at least two of them, so they
-meet under one of ten keys. Lines that meet count as alike when their edit similarity is
-at least 0.9. Of each connected group, the first line of the smallest document id stays.
+Lines are compared in lower case with white space evened out. Two lines count as alike
+when their edit similarity is at least 0.9. Equal lines are one node. Every other pair is
+found by a string that both hold at nearly the same place: lines of fewer than 50
+characters that are alike always share one of the size in ``WINDOWS``; longer ones share
+so many that some are nearly always among those whose hash is small enough to be looked
+up. Strings whose places no tenth of edits could bring together don't count. Of each
+connected group, the first line of the smallest document id stays.
 
 Lines without words are left alone. A null text has no lines and stays null.
 """
@@ -13,76 +14,122 @@ Lines without words are left alone. A null text has no lines and stays null.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.graph import discard, link_members, stored
-from tillroll.llm.hashing import mix, word_hashes
+from tillroll.llm.hashing import mix, powers, prefix_hash, substring_hashes
 
-BLOCKS = (13, 13, 13, 13, 12)  # bits
-MOST_BITS_APART = 3
 ALIKE = 0.9
-
-
-def sketch_lines(text: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Of each line that has words: its number, a hash of its words in order, and its SimHash."""
-    words = word_hashes(text)
-    data = np.frombuffer(text, np.uint8)
-    counts = np.array([len(line.split()) for line in text.split(b"\n")])
-    lines = np.flatnonzero(counts)
-    if not len(words) or not len(data):
-        return lines[:0], words[:0], words[:0]
-    starts = np.concatenate([[0], np.cumsum(counts[lines])[:-1]])
-    owner = np.repeat(np.arange(len(lines)), counts[lines])
-    place = (np.arange(len(words)) - starts[owner]).astype(np.uint64)
-    whole = mix(np.add.reduceat(mix(words + mix(place + np.uint64(1))), starts))
-    once = np.sort(np.unique(words ^ mix(owner.astype(np.uint64) + np.uint64(1)), return_index=True)[1])
-    starts = np.flatnonzero(np.diff(owner[once], prepend=-1))
-    distinct = np.diff(starts, append=len(once))
-    bits = np.unpackbits(words[once].view(np.uint8).reshape(-1, 8), axis=1)
-    ones = np.add.reduceat(bits, starts, axis=0, dtype=np.int32)
-    sketch = np.packbits(2 * ones > distinct[:, None], axis=1).view(np.uint64).ravel()
-    return lines, whole, sketch
-
-
-def line_sketches(docs: DataFrame, key: str, text: str) -> DataFrame:
-    """doc, line, node and sketch of every line that has words."""
+#: Characters of the longer line from which on a row holds, bytes of its strings, and how many of a line are looked up.
+WINDOWS = [(10, 5, np.inf), (20, 6, np.inf), (30, 7, np.inf), (40, 8, np.inf), (50, 10, 24), (120, 12, 24),
+           (250, 14, 28)]
+CHUNK = 30_000  # bytes hashed at once
+
+
+def line_windows(texts: list[bytes]) -> tuple[np.ndarray, ...]:
+    """Lines that have words, shortest first, and the strings by which they are looked up.
+
+    Of each line: its text's place in the list, its number, a hash and its characters. Of
+    each string: its line's place in these arrays, a hash and the characters before it.
+    """
+    found = [(row, number, b" ".join(words)) for row, text in enumerate(texts)
+             for number, line in enumerate(text.split(b"\n")) if (words := line.split())]
+    found = sorted((len(line.decode()), row, number, line) for row, number, line in found)
+    lengths, rows, numbers = (np.array([x[i] for x in found], np.int32) for i in range(3))
+    sizes = np.array([len(x[3]) for x in found], np.int64)
+    data = np.frombuffer(b"".join(x[3] for x in found), np.uint8)
+    ends = np.cumsum(sizes)
+    starts = ends - sizes
+    sums, down = prefix_hash(data), powers(len(data) + 1)[1]
+    nodes = mix(substring_hashes(sums, starts, ends) + sizes.astype(np.uint64))
+    least = [x[0] for x in WINDOWS]
+    low, high = (np.searchsorted(least, x, "right") - 1 for x in (lengths, np.floor(lengths / ALIKE + 1e-9)))
+    owners, keys, places = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    for i, (_, size, wanted) in enumerate(WINDOWS):
+        lines = slice(np.searchsorted(high, i), np.searchsorted(low, i, "right"))
+        n = sizes[lines]
+        if n.sum() < size:
+            continue
+        start, end = starts[lines][0], ends[lines][-1] - size + 1
+        key = mix((sums[start + size:end + size] - sums[start:end]) * down[start:end])
+        most = (np.minimum(1, wanted / np.maximum(n - size + 1, 1)) * (2.0**64 - 2**11)).astype(np.uint64)
+        at = np.flatnonzero(key <= np.repeat(most, n)[:len(key)])
+        owner = np.searchsorted(ends, at + start, "right")
+        whole = at + start + size <= ends[owner]
+        owners.append(owner[whole])
+        keys.append(key[at[whole]])
+        places.append(at[whole] + start)
+    owner, key, at = map(np.concatenate, (owners, keys, places))
+    order = np.lexsort((at, key, owner))
+    owner, key, at = owner[order], key[order], at[order]
+    first = (np.diff(owner, prepend=-1) != 0) | (np.diff(key, prepend=np.uint64(0)) != 0)
+    owner, key, at = owner[first], key[first], at[first]
+    before = np.concatenate([[0], np.cumsum(data & 0xC0 != 0x80)])  # characters
+    return rows, numbers, nodes, lengths, owner, key, before[at] - before[starts[owner]]
+
+
+def chunks(texts: pa.Array) -> Iterator[tuple[int, list[bytes]]]:
+    """The texts in lists of about CHUNK bytes, each with the place of its first."""
+    part: list[bytes] = []
+    start = size = 0
+    for i, text in enumerate(texts):
+        part.append(text.as_py() or b"")
+        size += len(part[-1])
+        if size >= CHUNK or i == len(texts) - 1:
+            yield start, part
+            part, start, size = [], i + 1, 0
+
+
+def hashed_lines(docs: DataFrame, key: str, text: str) -> DataFrame:
+    """doc, line, node, length and strings (bucket, at) of every line that has words.
+
+    Of equal lines, each task gives only the first its strings.
+    """
     rows = docs.select(F.col(key).alias("doc"), F.lower(text).cast("binary").alias("text"))
 
-    def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
         for batch in batches:
-            found = [sketch_lines(t.as_py() or b"") for t in batch.column(1)]
-            line, whole, bits = map(np.concatenate, zip(*found))
-            row = np.repeat(np.arange(len(found)), [len(x[0]) for x in found])
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(row)), pa.array(line.astype(np.int32)),
-                 pa.array(whole.view(np.int64)), pa.array(bits.view(np.int64))], ["doc", "line", "node", "sketch"])
+            for start, texts in chunks(batch.column(1)):
+                row, line, node, length, owner, bucket, at = line_windows(texts)
+                new = np.array([x not in seen and not seen.add(x) for x in node.tolist()], bool)[owner]
+                owner, bucket, at = owner[new], bucket[new], at[new]
+                ends = np.cumsum(np.bincount(owner, minlength=len(row)))
+                strings = pa.StructArray.from_arrays(
+                    [pa.array(bucket.view(np.int64)), pa.array(at.astype(np.int32))], ["bucket", "at"])
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0).take(pa.array(row + start)), pa.array(line), pa.array(node.view(np.int64)),
+                     pa.array(length.astype(np.int32)),
+                     pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), strings)],
+                    ["doc", "line", "node", "length", "strings"])
 
     kind = rows.schema["doc"].dataType.simpleString()
-    return rows.mapInArrow(sketch, f"doc {kind}, line int, node long, sketch long")
+    return rows.mapInArrow(read, f"doc {kind}, line int, node long, length int, strings array<struct<bucket: long, at: int>>")
+
 
+def neighbours(met: DataFrame) -> DataFrame:
+    """Rows of each bucket that another node's row is close to, in length and in the string's place; size is their number.
 
-def block_keys(sketch: str) -> F.Column:
-    """Hashes of every two blocks."""
-    blocks, at = [], 0
-    for size in BLOCKS:
-        blocks.append(F.shiftrightunsigned(sketch, at).bitwiseAND(F.lit(2**size - 1)))
-        at += size
-    return F.array(*[F.xxhash64(F.lit(10 * i + j), blocks[i], blocks[j])
-                     for i, j in combinations(range(len(BLOCKS)), 2)])
+    Both are necessary for lines to be alike. In order, the closest row is the one before or after.
+    """
+    met = met.repartition("bucket").dropDuplicates(["bucket", "node"])
+    share = F.col("at") / F.col("length")
+    for value, close in (F.col("length"), lambda a, b: a >= ALIKE * b - 1e-6), (share, lambda a, b: b - a <= 1 / ALIKE - 1 + 1e-6):
+        order = Window.partitionBy("bucket").orderBy(value, "node")
+        met = met.withColumns({"_before": F.lag(value).over(order), "_after": F.lead(value).over(order)})
+        met = met.where(close(F.col("_before"), value) | close(value, F.col("_after"))).drop("_before", "_after")
+    return met.withColumn("size", F.count("*").over(Window.partitionBy("bucket"))).where("size > 1")
 
 
 def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line to remove (key, line) and the one that stays (kept_in, kept_line)."""
-    lines = stored(line_sketches(docs, key, text), "lines")
-    nodes = lines.groupBy("node").agg(F.min(F.struct("doc", "line")).alias("first"), F.first("sketch").alias("sketch"))
-    met = nodes.select("node", "sketch", F.explode(block_keys("sketch")).alias("bucket"))
-    shared = met.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1")
-    members = stored(met.join(shared, "bucket"), "line_buckets")
+    lines = stored(hashed_lines(docs, key, text), "lines")
+    nodes = lines.groupBy("node").agg(F.min(F.struct("doc", "line")).alias("first"))
+    members = stored(neighbours(lines.select("node", "length", F.inline("strings"))), "line_buckets")
 
     wanted = nodes.join(members.select("node").distinct(), "node").groupBy("first.doc").agg(F.collect_set(F.struct("first.line", "node")).alias("lines"))
     texts = docs.select(F.col(key).alias("doc"), F.split(F.lower(text), "\n").alias("all")).join(wanted, "doc")
@@ -96,8 +143,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
         most = F.floor((1 - ALIKE) * F.greatest(F.length("text_a"), F.length("text_b")) + 1e-9).cast("int")
         return pairs.withColumn("most", most).where("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 
-    groups = link_members(members.select("bucket", "node", "size", "sketch"), compare,
-                          f"bit_count(sketch ^ sketch_a) <= {MOST_BITS_APART}", hubs=16)
+    edits = "abs(at - at_a) + abs(length - at - length_a + at_a)"  # that bring both strings to one place
+    groups = link_members(members.select("bucket", "node", "size", "length", "at"), compare,
+                          f"{edits} <= {1 - ALIKE:.9f} * greatest(length, length_a) + 1e-6", hubs=16)
     discard(members, texts)
     named = nodes.select("node", "first").join(groups.toDF("node", "root"), "node", "left").withColumn(
         "root", F.coalesce("root", "node"))
