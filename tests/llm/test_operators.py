@@ -222,6 +222,13 @@ def test_main_text_without_what_surrounds_it(spark):
     assert (found[9].text, found[10].text) == ("", "plain & simple")
 
 
+def test_pages_of_one_host_with_and_without_an_article(spark):
+    pages = ["<article><p>One</p></article><div><p>More</p></div>", "<div class=story><p>Two</p></div>", "<p>Three</p>"]
+    rows = [(i, url, page) for i, (url, page) in enumerate((u, p) for u in ("http://a.example/x", None) for p in pages)]
+    found = by_id(wrappers.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string")))
+    assert [found[i].text for i in range(6)] == ["One", "Two", "Three"] * 2
+
+
 def test_a_mark_between_all_words_does_not_make_lines_alike():
     """The words are made up for the test."""
     lines = [" | ".join(f"{name}{i}" for i in range(12)) for name in ("ash", "birch", "cedar")]

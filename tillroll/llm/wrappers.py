@@ -9,8 +9,8 @@ tree, and groups are elements with all they hold.
 Wrappers are merged first within each task and then by host, in steps, so all pages take
 part and no task sees more than the wrappers of some others. A group belongs to the main
 text unless its tag or class says that it is a menu, notice, advert or the like, or most
-of its text in the whole host is links. Among what is left, an article or main element
-is preferred where the wrapper has one.
+of its text in the whole host is links. Of what is left, only article and main elements
+count on pages where they hold text.
 
 A null page has an empty text. A page without a host is matched with others like it.
 """
@@ -147,7 +147,6 @@ def optional(group: dict) -> dict:
 def slots(wrapper: dict) -> dict[str, bool]:
     """Which groups, by the path of their labels, hold main text."""
     wanted: dict[str, bool] = {}
-    articles: list[str] = []
 
     def sums(group: dict) -> tuple[int, int]:
         inner = [sums(g) for g in group["groups"]]
@@ -160,21 +159,21 @@ def slots(wrapper: dict) -> dict[str, bool]:
             wanted[path] = False
             return
         wanted[path] = True
-        if ARTICLE.search(group["label"]) and text:
-            articles.append(path)
         for inner in group["groups"]:
             visit(inner, f"{path}/{inner['label']}")
 
     for group in wrapper["groups"]:
         visit(group, f"html/{group['label']}")
-    return wanted if not articles else {
-        path: keep and any(path.startswith(a) for a in articles) for path, keep in wanted.items()} | {
-        a[:i]: True for a in articles for i, c in enumerate(a) if c == "/"} | {"": True}
+    return wanted
 
 
 def main_text(page: str, wanted: dict[str, bool]) -> str:
-    """The text in wanted slots: a line for each block, white space evened out."""
-    only_articles = "" in wanted
+    """The text in wanted slots, of articles where the page has some: a line for each block, white space evened out."""
+    tree = parse(page)
+    return text_of(tree, wanted, only_articles=True) or text_of(tree, wanted, only_articles=False)
+
+
+def text_of(tree: Node, wanted: dict[str, bool], only_articles: bool) -> str:
     blocks: list[list[str]] = [[]]
 
     def read(node: Node, path: str, inside: bool) -> None:
@@ -199,7 +198,7 @@ def main_text(page: str, wanted: dict[str, bool]) -> str:
             else:
                 read(part, path, inside)
 
-    read(parse(page), "html", not only_articles)
+    read(tree, "html", not only_articles)
     lines = (" ".join(html.unescape("".join(block)).split()) for block in blocks)
     return "\n".join(line for line in lines if line)
 
