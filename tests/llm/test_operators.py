@@ -229,6 +229,13 @@ def test_pages_of_one_host_with_and_without_an_article(spark):
     assert [found[i].text for i in range(6)] == ["One", "Two", "Three"] * 2
 
 
+def test_links_in_an_article_stay(spark):
+    page = ("<ul><li><a href=/>Home</a></ul><article><h1><a href=/x>Title</a></h1><p>Some text</p>"
+            "<ul><li><a href=/y>Source</a></ul><nav><a href=/z>Next</a></nav></article>")
+    found = wrappers.extract_text(spark.createDataFrame([(1, "http://a.example/x", page)], "page_id long, url string, html string"))
+    assert found.first().text == "Title\nSome text\nSource"
+
+
 def test_a_mark_between_all_words_does_not_make_lines_alike():
     """The words are made up for the test."""
     lines = [" | ".join(f"{name}{i}" for i in range(12)) for name in ("ash", "birch", "cedar")]

@@ -9,7 +9,7 @@ tree, and groups are elements with all they hold.
 Wrappers are merged first within each task and then by host, in steps, so all pages take
 part and no task sees more than the wrappers of some others. A group belongs to the main
 text unless its tag or class says that it is a menu, notice, advert or the like, or most
-of its text in the whole host is links. Of what is left, only article and main elements
+of its text in the whole host is links and it is in no article or main element. Of what is left, only article and main elements
 count on pages where they hold text.
 
 A null page has an empty text. A page without a host is matched with others like it.
@@ -152,15 +152,16 @@ def slots(wrapper: dict) -> dict[str, bool]:
         inner = [sums(g) for g in group["groups"]]
         return group["text"] + sum(t for t, _ in inner), group["links"] + sum(n for _, n in inner)
 
-    def visit(group: dict, path: str) -> None:
+    def visit(group: dict, path: str, inside: bool = False) -> None:
         tag, _, names = group["label"].partition(" ")
         text, links = sums(group)
-        if tag in NOT_TEXT or SAYS_NOT_TEXT.search(names) or 2 * links > text:
+        inside = inside or bool(ARTICLE.search(group["label"]))  # there, titles and references may be links
+        if tag in NOT_TEXT or SAYS_NOT_TEXT.search(names) or (2 * links > text and not inside):
             wanted[path] = False
             return
         wanted[path] = True
         for inner in group["groups"]:
-            visit(inner, f"{path}/{inner['label']}")
+            visit(inner, f"{path}/{inner['label']}", inside)
 
     for group in wrapper["groups"]:
         visit(group, f"html/{group['label']}")
