@@ -175,6 +175,19 @@ def test_license_phrases_and_notices(spark, nothing):
     assert licenses.licenses(nothing).count() == 0
 
 
+def test_licenses_are_told_from_their_neighbours(spark):
+    gpl = "under the terms of the GNU General Public License as published by the Free Software Foundation; either version {} of the License"
+    texts = {
+        gpl.format(2): "gpl-2", gpl.format(3): "gpl-3", "GNU General Public License version 2": "gpl-2",
+        "GNU General Public License, version 3": "gpl-3", "Creative Commons Attribution 4.0 International License": "cc-by",
+        "Creative Commons Attribution 3.0 Unported": "cc-by", "Creative Commons Attribution-NonCommercial 4.0 International": "cc-by-nc",
+        "Creative Commons Attribution-ShareAlike 4.0": "cc-by-sa", "Creative Commons Attribution-NoDerivatives 4.0": "cc-by-nd",
+        "Creative Commons Attribution-NonCommercial-ShareAlike 4.0": "cc-by-nc-sa",
+        "Creative Commons Attribution-NonCommercial-NoDerivatives 4.0": "cc-by-nc-nd"}
+    found = by_id(licenses.licenses(spark.createDataFrame([(i, t, "") for i, t in enumerate(texts)], DOCS)))
+    assert {t: found[i].labels for i, t in enumerate(texts)} == texts
+
+
 def test_nearest_vectors_find_nine_in_ten(spark):
     rng = np.random.default_rng(4)
     made = rng.standard_normal((2000, 16))

@@ -3,7 +3,8 @@
 The notices of known licences are indexed by word and position. How rare each of their
 words is, is counted over all documents. The rarest words of every notice are looked up in each
 document; where several of them stand at the same distance from each other as in a
-notice, the notice is there if its key phrase stands at that very place.
+notice, the notice is there if all phrases it can't lack, such as its version, stand at
+their very places, and no word follows that makes it another licence.
 
 Words are runs of digits, letters and characters outside ASCII, in lower case, numbered
 from 0. A null text has none. Everything runs in Spark SQL expressions.
@@ -24,22 +25,36 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Notices as licences word them: label, notice, and the phrase it can't lack.
+#: Notices as licences word them: label, notice, and the phrases it can't lack.
 NOTICES = [
-    ("mit", "released under the mit license", "mit license"),
+    ("mit", "released under the mit license", ["mit license"]),
     ("mit", "permission is hereby granted free of charge to any person obtaining a copy of this software",
-     "hereby granted free of charge"),
-    ("apache-2", "licensed under the apache license version 2 0", "apache license version 2"),
-    ("gpl-3", "licensed under the gnu general public license version 3", "gnu general public license version 3"),
+     ["hereby granted free of charge"]),
+    ("apache-2", "licensed under the apache license version 2 0", ["apache license version 2"]),
+    ("gpl-3", "licensed under the gnu general public license version 3", ["gnu general public license version 3"]),
     ("gpl-3", "gnu general public license as published by the free software foundation either version 3",
-     "gnu general public license"),
-    ("gpl-2", "licensed under the gnu general public license version 2", "gnu general public license version 2"),
+     ["gnu general public license", "either version 3"]),
+    ("gpl-2", "licensed under the gnu general public license version 2", ["gnu general public license version 2"]),
+    ("gpl-2", "gnu general public license as published by the free software foundation either version 2",
+     ["gnu general public license", "either version 2"]),
+    ("gpl-2", "gnu general public license as published by the free software foundation version 2",
+     ["gnu general public license", "foundation version 2"]),
     ("bsd", "redistribution and use in source and binary forms with or without modification are permitted",
-     "redistribution and use in source and binary forms"),
-    ("cc-by-nc", "licensed under cc by nc 4 0", "cc by nc"),
-    ("cc-by-sa", "licensed under cc by sa 4 0", "cc by sa"),
-    ("cc-by", "creative commons attribution 4 0 international license", "creative commons attribution"),
+     ["redistribution and use in source and binary forms"]),
+    ("cc-by-nc", "licensed under cc by nc 4 0", ["cc by nc"]),
+    ("cc-by-sa", "licensed under cc by sa 4 0", ["cc by sa"]),
+    *[(label, f"creative commons {name} 4 0 international license", [f"creative commons {name}"]) for label, name in [
+        ("cc-by", "attribution"),
+        ("cc-by-nc", "attribution noncommercial"),
+        ("cc-by-sa", "attribution sharealike"),
+        ("cc-by-sa", "attribution share alike"),
+        ("cc-by-nd", "attribution noderivatives"),
+        ("cc-by-nc-sa", "attribution noncommercial sharealike"),
+        ("cc-by-nc-nd", "attribution noncommercial noderivatives"),
+    ]],
 ]
+#: Words that make another licence of a Creative Commons name when they follow it.
+VARIANTS = ["noncommercial", "non", "sharealike", "share", "noderivatives", "noderivs", "no"]
 TELLING = ("license", "nc")  # every phrase has one of these words
 RAREST = 4  # words by which each notice is looked up
 
@@ -54,6 +69,11 @@ def stands_at(words: Column, place: Column, phrase: str) -> Column:
                                    for i, word in enumerate(phrase.split())])
 
 
+def place_in(notice: str, phrase: str) -> int:
+    """The word of the notice at which the phrase starts."""
+    return f" {notice} ".partition(f" {phrase} ")[0].count(" ")
+
+
 def postings(docs: DataFrame) -> DataFrame:
     """The index: word, notice, at (its place in the notice) and idf."""
     vocabulary = sorted({word for _, notice, _ in NOTICES for word in notice.split()})
@@ -71,7 +91,12 @@ def found_notices(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     idf = {r["word"]: r["idf"] for r in index}
     total = {n: sum(r["idf"] for r in index if r["notice"] == n) for n in {r["notice"] for r in index}}
-    rarest = {w for _, notice, _ in NOTICES for w in sorted(idf.keys() & {*notice.split()}, key=lambda w: (-idf[w], w))[:RAREST]}
+
+    def rarest_of(text: str, n: int) -> list[str]:
+        return sorted({*text.split()}, key=lambda w: (-idf[w], w))[:n]
+
+    # two words of the phrases are always there
+    rarest = {w for _, notice, phrases in NOTICES for w in rarest_of(notice, RAREST) + rarest_of(" ".join(phrases), 2)}
     rare = F.array(*map(F.lit, sorted(rarest)))
     words = F.col("words")
     docs = docs.select("doc", words_of("text").alias("words")).withColumn("rare", F.array_intersect("words", rare)).where(F.size("rare") > 1)
@@ -86,12 +111,12 @@ def found_notices(docs: DataFrame) -> DataFrame:
     checked = docs.join(starts, "doc").select("words", "doc", F.explode("starts").alias("it"))
     verdict = F.lit(False)
     label, weight = F.lit(None).cast("string"), F.lit(1.0)
-    for number, (name, notice, phrase) in enumerate(NOTICES):
-        here = F.col("it.notice") == number
-        key_at = notice.split().index(phrase.split()[0])
-        while notice.split()[key_at:key_at + len(phrase.split())] != phrase.split():
-            key_at += 1
-        verdict = F.when(here, stands_at(words, F.col("it.start") + key_at, phrase)).otherwise(verdict)
+    for number, (name, notice, phrases) in enumerate(NOTICES):
+        here, start = F.col("it.notice") == number, F.col("it.start")
+        stands = reduce(Column.__and__, [stands_at(words, start + place_in(notice, phrase), phrase) for phrase in phrases])
+        if notice.startswith("creative commons"):
+            stands &= ~F.coalesce(F.get(words, start + len(phrases[0].split())).isin(VARIANTS), F.lit(False))
+        verdict = F.when(here, stands).otherwise(verdict)
         label, weight = F.when(here, name).otherwise(label), F.when(here, total[number]).otherwise(weight)
     return checked.where(verdict).select("doc", label.alias("label"), F.least(
         F.lit(1.0), F.col("it.weight") / F.greatest(weight, F.lit(1e-9))).alias("score"))
