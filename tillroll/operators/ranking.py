@@ -52,14 +52,14 @@ def top_k_per_category(df: DataFrame, k: int = 3, by: str = "category", order: s
 
 
 def with_position(df: DataFrame, order: list[Column], name: str = "position",
-                  partitions: int | None = None) -> DataFrame:
+                  partitions: int | None = None, kind: str = "int") -> DataFrame:
     """Add 1-based positions in a total order without gathering the rows in one task.
 
     The rows are range-partitioned and sorted within partitions; each partition
     counts its rows, and a running total over the (few) partition counts gives
     every partition its offset. The partitioned rows are checkpointed once so
     that the counts and the rows come from the same partitioning. ``order`` must
-    be a total order for positions to be reproducible.
+    be a total order for positions to be reproducible. ``kind`` is the positions' type.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order)
@@ -72,7 +72,7 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
     placed = tagged.join(F.broadcast(offsets), on="_pid")
     return placed.select(*df.columns,
-                         (F.col("_offset") + F.col("_row") + 1).cast("int").alias(name))
+                         (F.col("_offset") + F.col("_row") + 1).cast(kind).alias(name))
 
 
 def sorted_summary(summary: DataFrame, keys: tuple[str, ...] = ("category", "region", "tier")) -> DataFrame:
