@@ -39,7 +39,9 @@ def texts() -> list[str | None]:
 
 @pytest.fixture(scope="module")
 def docs(spark, texts):
-    return spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS).repartition(3).cache()
+    df = spark.createDataFrame([(i, t, "x") for i, t in enumerate(texts)], DOCS).repartition(3).cache()
+    yield df
+    df.unpersist()
 
 
 @pytest.fixture(scope="module")
@@ -162,6 +164,7 @@ def test_lines_alike_are_found_among_all_pairs(spark):
         root = [new if x == old else x for x in root]
     want = {i for i, r in enumerate(root) if r != i}
     found = {r.doc_id for r in fuzzy_lines.repeated_lines(df).collect()}
+    df.unpersist()
     assert len(want) > 350 and found <= want and len(found) >= 0.99 * len(want)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fuzzy_lines, licenses, near_dup, nearest, packing, pieces, quality, repeats, wrappers
+from tillroll.llm import fuzzy_lines, licenses, near_dup, nearest, packing, pieces, quality, repeats, resampling, wrappers
 from tillroll.sources.tables import read_table
 
 
@@ -58,3 +58,8 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
     """Piece ids of every document, and the text that they decode to."""
     model = pieces.read_pieces()
     return pieces.decode_ids(pieces.encode_texts(read_table(spark, root, "documents"), model), model)
+
+
+def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Weight of every document for the benchmark's kind of text, and the quarter drawn by it."""
+    return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
