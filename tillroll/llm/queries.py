@@ -2,10 +2,22 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import fuzzy_lines, licenses, near_dup, nearest, packing, pieces, quality, repeats, resampling, wrappers
+from tillroll.llm import (
+    disclosure,
+    fuzzy_lines,
+    licenses,
+    near_dup,
+    nearest,
+    packing,
+    pieces,
+    quality,
+    repeats,
+    resampling,
+    wrappers,
+)
 from tillroll.sources.tables import read_table
 
 
@@ -63,3 +75,16 @@ def document_pieces(spark: SparkSession, root: str) -> DataFrame:
 def resampled_documents(spark: SparkSession, root: str) -> DataFrame:
     """Weight of every document for the benchmark's kind of text, and the quarter drawn by it."""
     return resampling.resample(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
+
+
+def personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document, and the words that reveal it: how much there is, and where."""
+    found = disclosure.find_personal_data(read_table(spark, root, "documents").select("doc_id", "text"))
+
+    def places(*kinds: str) -> Column:
+        named = [F.transform(k, lambda s: F.concat_ws(":", F.lit(k), s["start"], s["end"])) for k in kinds]
+        return F.array_join(F.concat(*named), ",")
+
+    counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in disclosure.FORMS]
+    return found.select("doc.doc_id", *counts, F.sha2(places(*disclosure.FORMS), 256).alias("base_sha256"),
+                        places(*disclosure.FORMS, "term").alias("spans"))
