@@ -57,7 +57,7 @@ def people(n: int = 6) -> list[str]:
 def test_words_that_reveal_a_number_are_generalised(spark):
     rows = {r.doc.doc_id: r for r in disclosure.find_personal_data(docs_of(spark, people())).collect()}
     assert [s.value for s in rows[0].term] == ["ask", "for", "Quillon", "room", "9041", "please", "says"]
-    assert "Quillon" not in rows[0].sanitised and "<name>" in rows[0].sanitised and "<number>" in rows[0].sanitised
+    assert rows[0].sanitised == "At the harbour   <name>,  <number>, on <phone> ,  harbour"
     assert rows[6].sanitised == "Ash from the harbour has <phone>" and rows[6].term == []
     assert rows[12].sanitised == "<name> wrote this without a number"
 

@@ -18,6 +18,7 @@ A null text is an empty one. Rows may repeat; each counts as a document.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,39 +61,53 @@ def is_valid(kind: str, value: Column) -> Column:
     return F.lit(True)
 
 
-def located(docs: DataFrame, text: str, patterns: dict[str, str], keep: Callable[[str, Column], Column],
-            with_around: bool = False) -> DataFrame:
-    """``docs`` with a column of ``SPANS`` for each pattern: the matches that ``keep`` accepts, in order.
+def let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use`` of a value that is computed once, however often it is read."""
+    return F.transform(F.array(value), use)[0]
 
-    Texts are split at the matches; what lies between gives their places and surroundings.
-    The steps are separate projections, so that each pattern runs once.
+
+def running_totals(values: Column, block: int = 256) -> Column:
+    """Sums of the first 1, 2, 3... values. Arrays are copied when they grow, so sums are gathered in blocks."""
+
+    def add(state: Column, value: Column) -> Column:
+        return let(state["total"] + value, lambda total: F.struct(
+            total.alias("total"), F.array_append(state["sums"], total).alias("sums")))
+
+    def add_block(state: Column, i: Column) -> Column:
+        start = F.struct(state["total"].alias("total"), F.array().cast("array<bigint>").alias("sums"))
+        return let(F.aggregate(F.slice(values, i * block + 1, F.lit(block)), start, add), lambda done: F.struct(
+            done["total"].alias("total"), F.array_append(state["sums"], done["sums"]).alias("sums")))
+
+    blocks = F.sequence(F.lit(0), F.floor(F.size(values) / block).cast("int"))
+    start = F.struct(F.lit(0).cast("long").alias("total"), F.array().cast("array<array<bigint>>").alias("sums"))
+    return F.flatten(F.aggregate(blocks, start, add_block, lambda s: s["sums"]))
+
+
+def located(text: str, pattern: str, keep: Callable[[Column], Column], with_around: bool = False) -> Column:
+    """An array of ``SPANS``: the matches of a pattern that ``keep`` accepts, in order.
+
+    The text is split at the matches; what lies between gives their places and surroundings.
     """
-    columns = [F.col(c) for c in docs.columns]
-    docs = docs.select(*columns, *[F.regexp_extract_all(text, F.lit(p), F.lit(0)).alias(f"{k} found") for k, p in patterns.items()])
-    between = [F.when(F.size(f"{k} found") > 0, F.split(text, p, -1)).alias(f"{k} between") for k, p in patterns.items()]
-    docs = docs.select("*", *between)
 
-    def spans(kind: str) -> Column:
-        gaps = F.col(f"{kind} between")
+    def placed(found: Column, between: Column, ends: Column) -> Column:
+        around = lambda i: F.array(F.right(F.get(between, i), F.lit(WINDOW)), F.left(F.get(between, i + 1), F.lit(WINDOW)))
+        return F.transform(found, lambda v, i: F.struct(
+            (F.get(ends, i) - F.length(v)).alias("start"), F.get(ends, i).alias("end"), v.alias("value"),
+            (around(i) if with_around else F.lit(None).cast("array<string>")).alias("around")))
+
+    def spans(found: Column) -> Column:
+        def of_parts(between: Column) -> Column:
+            lengths = F.transform(found, lambda v, i: F.length(F.get(between, i)) + F.length(v))
+            return let(let(lengths, lambda v: running_totals(v)), lambda ends: placed(found, between, ends))
 
-        def measured(value: Column, i: Column) -> Column:
-            before, after = F.get(gaps, i), F.get(gaps, i + 1)
-            around = F.array(F.right(before, F.lit(WINDOW)), F.left(after, F.lit(WINDOW))) if with_around else F.lit(None)
-            return F.struct(value.alias("value"), F.length(before).alias("skip"), F.length(value).alias("n"),
-                            keep(kind, value).alias("keep"), around.cast("array<string>").alias("around"))
+        return F.when(F.size(found) > 0, let(F.split(text, pattern, -1), of_parts))
 
-        def add(state: Column, item: Column) -> Column:
-            start = state["at"] + item["skip"]
-            span = F.struct(start.alias("start"), (start + item["n"]).alias("end"), item["value"].alias("value"), item["around"].alias("around"))
-            return F.struct((start + item["n"]).alias("at"), F.when(item["keep"], F.concat(state["spans"], F.array(span))).otherwise(
-                state["spans"]).alias("spans"))
+    matches = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
+    return F.coalesce(F.filter(matches, lambda s: keep(s["value"])).cast(SPANS), F.array().cast(SPANS))
 
-        none = F.array().cast(SPANS)
-        walked = F.aggregate(F.transform(f"{kind} found", measured), F.struct(F.lit(0).cast("long").alias("at"), none.alias("spans")),
-                             add, lambda state: state["spans"])
-        return F.when(F.size(f"{kind} found") > 0, walked).otherwise(none).alias(kind)
 
-    return docs.select(*columns, *map(spans, patterns))
+def personal(text: str, with_around: bool = False) -> list[Column]:
+    return [located(text, form, partial(is_valid, kind), with_around).alias(kind) for kind, form in FORMS.items()]
 
 
 def distinct_words(text: str) -> Column:
@@ -104,7 +119,7 @@ def revealing_words(docs: DataFrame, least_documents: int = 3, most_bits: float
 
     ``docs`` has one column, text.
     """
-    found = located(docs.withColumn("doc", F.xxhash64("text", F.monotonically_increasing_id())), "text", FORMS, is_valid, True)
+    found = docs.select(F.xxhash64("text", F.monotonically_increasing_id()).alias("doc"), *personal("text", True))
     entity = lambda kind: F.transform(kind, lambda s: F.struct(
         F.lit(kind).alias("kind"), (F.lower(s["value"]) if kind == "email" else s["value"] if kind == "ip" else digits(s["value"])).alias("value"),
         s["around"].alias("around")))
@@ -112,7 +127,8 @@ def revealing_words(docs: DataFrame, least_documents: int = 3, most_bits: float
     # neither other personal data nor what the window cuts through are words beside the entity
     whole = F.concat(F.when(F.length(F.col("around")[0]) == WINDOW, F.regexp_replace(F.col("around")[0], r"^\S+", "")).otherwise(F.col("around")[0]), F.lit(" "),
                      F.when(F.length(F.col("around")[1]) == WINDOW, F.regexp_replace(F.col("around")[1], r"\S+$", "")).otherwise(F.col("around")[1]))
-    beside = beside.select("doc", "kind", "value", F.regexp_replace(whole, "|".join(f"(?:{p})" for p in FORMS.values()), " ").alias("text"))
+    other = "|".join([*(form for kind, form in FORMS.items() if kind != "card"), "[0-9](?:[ -]?[0-9]){15,}+"])
+    beside = beside.select("doc", "kind", "value", F.regexp_replace(whole, other, " ").alias("text"))
     words = beside.select("doc", "kind", "value", F.xxhash64("text").alias("around"), F.explode(distinct_words("text")).alias("word"))
     words = words.where(F.length("word") >= least_chars)
     pairs = words.groupBy("doc", "kind", "value", "word").agg(F.min("around").alias("lo"), F.max("around").alias("hi"))
@@ -138,10 +154,9 @@ def find_personal_data(docs: DataFrame, text: str = "text", **thresholds: float)
     held = rows.select("id", F.explode(distinct_words("text")).alias("word")).join(words, "word")
     held = stored(held.groupBy("id").agg(F.collect_set("word").alias("words")), "holders")
     rows = rows.join(held, "id", "left").drop("id")
-    rows = located(rows, "text", FORMS, is_valid)
-    # only texts that hold a revealing word are walked word by word
-    rows = rows.withColumn("searched", F.when(F.col("words").isNotNull(), F.col("text")).otherwise(F.lit("")))
-    rows = located(rows, "searched", {"term": WORD}, lambda _, value: F.array_contains("words", F.lower(value)))
+    # only texts that hold a revealing word are searched word by word
+    term = F.when(F.col("words").isNotNull(), located("text", WORD, lambda value: F.array_contains("words", F.lower(value))))
+    rows = rows.select("doc", "text", *personal("text"), F.coalesce(term, F.array().cast(SPANS)).alias("term"))
     apart = lambda a: ~F.exists("base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"]))
     rows = rows.withColumn("base", F.concat(*FORMS)).withColumn("term", F.filter("term", apart))
     return rows.select("doc", *FORMS, "term", sanitised_text().alias("sanitised"))
