@@ -30,6 +30,9 @@ CASES = [
     (sales.unmatched_categories, sales.UNMATCHED_CATEGORIES_SQL),
     (sales.skew_report, sales.SKEW_REPORT_SQL),
     (streams.purchase_sessions_backfill, streams.PURCHASE_SESSIONS_SQL),
+    (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
+    (sales.buyer_scores, sales.BUYER_SCORES_SQL),
+    (pipeline.late_sales_corrections, pipeline.LATE_SALES_CORRECTIONS_SQL),
     (pipeline.stage_row_counts, pipeline.STAGE_ROW_COUNTS_SQL),
     (pipeline.summary_merge, pipeline.SUMMARY_SQL),
     (pipeline.repartition, pipeline.FILTERED_SQL),
@@ -56,6 +59,9 @@ RUN_CASES = [
     (runs.run_summary, runs.RUN_SUMMARY_SQL),
     (runs.best_variant, runs.BEST_VARIANT_SQL),
     (runs.repeat_run_stats, runs.REPEAT_RUN_STATS_SQL),
+    (runs.run_regressions, runs.RUN_REGRESSIONS_SQL),
+    (runs.option_effects, runs.OPTION_EFFECTS_SQL),
+    (runs.layout_comparison, runs.LAYOUT_COMPARISON_SQL),
     (runs.step_log_validation, runs.STEP_LOG_VALIDATION_SQL),
     (runs.run_records, runs.RUN_RECORDS_SQL),
     (runs.history_merge, runs.HISTORY_MERGE_SQL),

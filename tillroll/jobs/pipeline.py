@@ -11,6 +11,7 @@ from tillroll.operators import aggregate as agg
 from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import features as feat
 from tillroll.operators.ranking import top_k_per_category
+from tillroll.plans.corrections import DailySales, late_corrections
 from tillroll.plans.sales_job import (
     SalesOptions,
     SalesRun,
@@ -154,9 +155,8 @@ def csv_single_file_sink(spark: SparkSession, root: str) -> DataFrame:
 def sales_job(spark: SparkSession, root: str, cluster: str = "local") -> DataFrame:
     """The batch job under baseline options: writes, records the run, returns the summary file."""
     base = work_dir(spark, "sales_job")
-    label = f"{_size(spark, root)}_{cluster}_baseline"
-    with SalesRun(spark, loader(root), SalesOptions(), label=label, output_dir=f"{base}/output",
-                  history_dir=f"{base}/history") as run:
+    with SalesRun(spark, loader(root), SalesOptions(), output_dir=f"{base}/output",
+                  label=lambda rows: f"{size_label(rows)}_{cluster}_baseline", history_dir=f"{base}/history") as run:
         res = run.run()
     return read_summary_csv(spark, res.output_path)
 
@@ -201,6 +201,26 @@ def summary_merge(spark: SparkSession, root: str) -> DataFrame:
     return store.summary()
 
 
+def late_sales_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """How each arrival day changed the stored daily sales, corrections of earlier days included."""
+    sales = DailySales(spark, f"{work_dir(spark, 'late_sales_corrections')}/sales")
+    sales.load_new(read_table(spark, root, "transactions"))
+    return late_corrections(sales.changes())
+
+
+LATE_SALES_CORRECTIONS_SQL = f"""
+WITH {FEATURED_CTE},
+a AS (
+  SELECT CAST(tx_ts AS DATE) AS sale_date, category, CAST(ingest_ts AS DATE) AS arrival_date,
+         count(*) AS n, sum(CAST(revenue AS DECIMAL(20,2))) AS r
+  FROM discounted GROUP BY ALL
+)
+SELECT sale_date, category, arrival_date, n AS added_count, CAST(r AS DOUBLE) AS added_revenue,
+       CAST(sum(n) OVER w AS BIGINT) AS known_count, CAST(sum(r) OVER w AS DOUBLE) AS known_revenue,
+       arrival_date > sale_date AS is_correction
+FROM a WINDOW w AS (PARTITION BY sale_date, category ORDER BY arrival_date)
+"""
+
 STAGE_ROW_COUNTS_SQL = f"""
 WITH {FEATURED_CTE},
 s AS (SELECT DISTINCT category, region, tier FROM enriched),

@@ -234,6 +234,70 @@ FROM grid g LEFT JOIN parsed p ON p.size = g.size AND p.cluster = g.cluster AND
 """
 
 
+def run_regressions(spark: SparkSession, root: str) -> DataFrame:
+    """Each label's newest run against its earlier ones, and the step behind a slowdown."""
+    return R.run_regressions(_runs(spark, root))
+
+
+RUN_REGRESSIONS_SQL = """
+WITH ok AS (SELECT * FROM run_history WHERE total_s > 0 AND NOT isnan(total_s)),
+placed AS (SELECT *, row_number() OVER (PARTITION BY experiment ORDER BY timestamp DESC, run_id DESC) AS k FROM ok),
+newest AS (SELECT * FROM placed WHERE k = 1),
+earlier AS (SELECT experiment, count(*) AS n, quantile_cont(total_s, 0.5) AS m FROM placed WHERE k > 1 GROUP BY experiment),
+steps AS (
+  SELECT experiment, k, e.key AS step, e.value.elapsed_s AS s
+  FROM (SELECT experiment, k, unnest(map_entries(checkpoints)) AS e FROM placed)
+  WHERE e.value.elapsed_s IS NOT NULL AND NOT isnan(e.value.elapsed_s)
+),
+usual AS (SELECT experiment, step, quantile_cont(s, 0.5) AS m FROM steps WHERE k > 1 GROUP BY ALL),
+delays AS (SELECT s.experiment, s.step, round(s.s - u.m, 4) AS d
+           FROM steps s JOIN usual u ON u.experiment = s.experiment AND u.step = s.step WHERE s.k = 1),
+worst AS (SELECT * FROM delays WHERE d > 0
+          QUALIFY row_number() OVER (PARTITION BY experiment ORDER BY d DESC, step COLLATE "C") = 1)
+SELECT n.experiment, n.run_id, n.total_s, e.n AS earlier_runs, e.m AS earlier_median_s, n.total_s / e.m AS ratio,
+       w.step AS slowed_step, w.d AS delay_s
+FROM newest n JOIN earlier e USING (experiment) LEFT JOIN worst w USING (experiment)
+"""
+
+
+def option_effects(spark: SparkSession, root: str) -> DataFrame:
+    """What each tuning option does by itself and on top of others."""
+    return R.option_effects(_runs(spark, root), _variants(spark, root))
+
+
+_OPTIONS = ("cache", "cache_prefilter", "broadcast", "repartition", "coalesce", "aqe")
+
+OPTION_EFFECTS_SQL = f"WITH {LATEST_SQL}, pairs AS (" + " UNION ALL ".join(
+    f"""SELECT '{o}' AS option, a.variant AS without_variant, b.variant AS with_variant
+FROM variant_options a JOIN variant_options b
+  ON CAST(a."{o}" AS INTEGER) <= 0 AND CAST(b."{o}" AS INTEGER) > 0"""
+    + "".join(f' AND a."{x}" = b."{x}"' for x in _OPTIONS if x != o) for o in _OPTIONS) + """)
+SELECT a.cluster, a.size, p.*, a.total_s AS without_s, b.total_s AS with_s, a.total_s / b.total_s AS speedup
+FROM pairs p JOIN parsed a ON a.variant = p.without_variant
+JOIN parsed b ON b.variant = p.with_variant AND b.cluster = a.cluster AND b.size = a.size
+WHERE a.size IN (SELECT size FROM sizes) AND a.cluster IN (SELECT cluster FROM clusters)
+  AND a.total_s > 0 AND b.total_s > 0 AND NOT isnan(a.total_s) AND NOT isnan(b.total_s)
+"""
+
+
+def layout_comparison(spark: SparkSession, root: str) -> DataFrame:
+    """How much faster each step runs on three storage nodes than on one."""
+    return R.layout_comparison(_runs(spark, root), _variants(spark, root))
+
+
+LAYOUT_COMPARISON_SQL = f"""
+WITH {LATEST_SQL},
+s AS (
+  SELECT p.size, p.variant, p.cluster, st.step, p.checkpoints[st.step].elapsed_s AS s
+  FROM parsed p, steps st
+  WHERE p.size IN (SELECT size FROM sizes) AND p.variant IN (SELECT variant FROM variant_options)
+)
+SELECT a.size, a.variant, a.step, a.s AS one_node_s, b.s AS three_nodes_s, a.s / b.s AS speedup
+FROM s a JOIN s b USING (size, variant, step)
+WHERE a.cluster = '1dn' AND b.cluster = '3dn' AND a.s > 0 AND b.s > 0 AND NOT isnan(a.s) AND NOT isnan(b.s)
+"""
+
+
 # -- step lines and listener events -----------------------------------------
 
 def run_records(spark: SparkSession, root: str) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.jobs.sql_common import FEATURED_CTE, SUMMARY_SELECT, TOTAL
 from tillroll.operators import aggregate as agg
-from tillroll.operators import cleaning
+from tillroll.operators import baskets, buyers, cleaning
 from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import features as feat
 from tillroll.operators import ranking
@@ -314,3 +314,47 @@ SKEW_REPORT_SQL = " UNION ALL ".join(
        arg_max(key, (n, key)) AS top_key, max(n) AS top_rows, max(n) / sum(n) AS top_share
 FROM (SELECT CAST({c} AS VARCHAR) AS key, count(*) AS n FROM transactions GROUP BY 1)"""
     for c in SKEW_COLUMNS)
+
+
+def bought_together(spark: SparkSession, root: str, min_share: float = 0.001) -> DataFrame:
+    """Pairs of products that at least a thousandth of all daily baskets hold together."""
+    return baskets.bought_together(_tx(spark, root), min_share)
+
+
+BOUGHT_TOGETHER_SQL = """
+WITH items AS (
+  SELECT DISTINCT user_id, CAST(tx_ts AS DATE) AS d, product_id FROM transactions
+  WHERE user_id IS NOT NULL AND product_id IS NOT NULL AND quantity > 0
+),
+total AS (SELECT count(*) AS n FROM (SELECT DISTINCT user_id, d FROM items)),
+singles AS (SELECT product_id, count(*) AS n FROM items GROUP BY product_id),
+pairs AS (
+  SELECT a.product_id AS product_a, b.product_id AS product_b, count(*) AS baskets
+  FROM items a JOIN items b ON a.user_id = b.user_id AND a.d = b.d AND a.product_id < b.product_id
+  GROUP BY ALL
+)
+SELECT p.*, a.n AS baskets_a, b.n AS baskets_b,
+       CAST(p.baskets AS DOUBLE) * t.n / (CAST(a.n AS DOUBLE) * b.n) AS lift
+FROM pairs p JOIN singles a ON a.product_id = p.product_a JOIN singles b ON b.product_id = p.product_b, total t
+WHERE p.baskets * 1000 >= t.n
+"""
+
+
+def buyer_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Every buyer rated from 1 to 5 for recency, frequency and revenue."""
+    return buyers.buyer_scores(_tx(spark, root))
+
+
+BUYER_SCORES_SQL = f"""
+WITH {FEATURED_CTE},
+b AS (
+  SELECT user_id, max(CAST(tx_ts AS DATE)) AS last_date, count(DISTINCT CAST(tx_ts AS DATE)) AS active_days,
+         sum(CAST(revenue AS DECIMAL(20,2))) AS r
+  FROM featured GROUP BY user_id
+)
+SELECT user_id, last_date, active_days, CAST(r AS DOUBLE) AS revenue,
+       CAST(1 + 5 * (rank() OVER (ORDER BY last_date) - 1) // count(*) OVER () AS INTEGER) AS recency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY active_days) - 1) // count(*) OVER () AS INTEGER) AS frequency_score,
+       CAST(1 + 5 * (rank() OVER (ORDER BY r) - 1) // count(*) OVER () AS INTEGER) AS revenue_score
+FROM b
+"""

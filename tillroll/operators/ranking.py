@@ -75,6 +75,24 @@ def with_position(df: DataFrame, order: list[Column], name: str = "position",
                          (F.col("_offset") + F.col("_row") + 1).cast(kind).alias(name))
 
 
+def counts_below(df: DataFrame, value: str, name: str = "n_below") -> DataFrame:
+    """Each distinct value with the number of rows whose value is strictly lower.
+
+    Rows are counted per value first. The values are then range-partitioned, so
+    the running total needs no task that sees them all: each partition adds up its
+    own counts and the totals of the partitions before it. Nulls are left out.
+    """
+    counts = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("_n"))
+    tagged = counts.repartitionByRange(F.asc(value)).select("*", F.spark_partition_id().alias("_pid")).checkpoint(eager=True)
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = tagged.groupBy("_pid").agg(F.sum("_n").alias("_rows")).select(
+        "_pid", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_offset"))
+    lower = Window.partitionBy("_pid").orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
+    return (tagged.withColumn("_lower", F.coalesce(F.sum("_n").over(lower), F.lit(0)))
+            .join(F.broadcast(offsets), "_pid")  # one row a partition
+            .select(value, (F.col("_offset") + F.col("_lower")).alias(name)))
+
+
 def sorted_summary(summary: DataFrame, keys: tuple[str, ...] = ("category", "region", "tier")) -> DataFrame:
     """The summary with positions: total revenue descending, then keys ascending (nulls first)."""
     order = [F.desc("total_revenue")] + [F.asc_nulls_first(k) for k in keys]

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.labels import has_three_parts, label_cluster, label_size, label_variant
 from tillroll.operators.ranking import with_position
-from tillroll.sources.schemas import RUN_HISTORY
+from tillroll.sources.schemas import OPTIONS, RUN_HISTORY
 
 # Data sizes of the benchmark, in size order.
 SIZES = ("100k", "1M", "3M")
@@ -182,15 +182,109 @@ def best_variant(runs: DataFrame, variants: DataFrame) -> DataFrame:
                     F.col("_b.total_s").alias("total_s"), "baseline_total_s"))
 
 
+def exact_medians(df: DataFrame, keys: list[str], value: str, name: str) -> DataFrame:
+    """The exact median of a column per group: the mean of the middle two of an even number.
+
+    Rows are counted per distinct value before the shuffle, and the middle is found on the
+    running total of these counts, which Spark can spill; no group's values are held in memory.
+    """
+    counts = df.groupBy(*keys, value).agg(F.count(F.lit(1)).alias("_n"))
+    group = Window.partitionBy(*keys)
+    upto = F.sum("_n").over(group.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    placed = counts.select(*keys, value, "_n", upto.alias("_upto"), F.sum("_n").over(group).alias("_all"))
+
+    def holds(place: str) -> Column:
+        return F.expr(f"_upto - _n < {place} AND {place} <= _upto")
+
+    lower, upper = (F.min(F.when(holds(p), F.col(value))) for p in ("(_all + 1) div 2", "_all div 2 + 1"))
+    return placed.groupBy(*keys).agg(((lower + upper) / 2).alias(name))
+
+
+def with_positive(df: DataFrame, value: str) -> DataFrame:
+    """Rows where a measure is above zero, and neither null nor NaN."""
+    return df.where((F.col(value) > 0) & ~F.isnan(value))
+
+
 def repeat_run_stats(runs: DataFrame) -> DataFrame:
     """Count, exact median, min and max of positive totals per label over all records."""
-    ok = runs.where(F.col("total_s").isNotNull() & (F.col("total_s") > 0))
-    return ok.groupBy("experiment").agg(
-        F.count(F.lit(1)).alias("runs"),
-        F.percentile("total_s", 0.5).alias("median_s"),
-        F.min("total_s").alias("min_s"),
-        F.max("total_s").alias("max_s"),
-    )
+    ok = runs.where(F.col("total_s").isNotNull() & (F.col("total_s") > 0)).select("experiment", "total_s")
+    stats = ok.groupBy("experiment").agg(
+        F.count(F.lit(1)).alias("runs"), F.min("total_s").alias("min_s"), F.max("total_s").alias("max_s"))
+    return (stats.join(exact_medians(ok, ["experiment"], "total_s", "median_s"), "experiment")
+            .select("experiment", "runs", "median_s", "min_s", "max_s"))
+
+
+def run_regressions(runs: DataFrame) -> DataFrame:
+    """Each label's newest run against the median of its earlier ones, and the step that slowed most.
+
+    A step's delay is its time in the newest run less its median over the earlier runs that have it.
+    """
+    runs = with_positive(runs, "total_s").select("run_id", "experiment", "timestamp", "total_s", "checkpoints")
+    newest = latest_per_label(runs)
+    earlier = runs.join(newest.select("experiment", F.col("run_id").alias("_newest")), "experiment").where(
+        F.col("run_id") != F.col("_newest"))
+    totals = earlier.groupBy("experiment").agg(F.count(F.lit(1)).alias("earlier_runs")).join(
+        exact_medians(earlier, ["experiment"], "total_s", "earlier_median_s"), "experiment")
+
+    def step_times(records: DataFrame) -> DataFrame:
+        steps = records.select("experiment", F.explode("checkpoints").alias("step", "_m"))
+        steps = steps.select("experiment", "step", F.col("_m.elapsed_s").alias("_s"))
+        return steps.where(F.col("_s").isNotNull() & ~F.isnan("_s"))
+
+    usual = exact_medians(step_times(earlier), ["experiment", "step"], "_s", "_usual")
+    delay = F.round(F.col("_s") - F.col("_usual"), 4)
+    slowed = (step_times(newest).join(usual, ["experiment", "step"])
+              .select("experiment", "step", delay.alias("_delay")).where(F.col("_delay") > 0)
+              .groupBy("experiment").agg(F.min(F.struct((-F.col("_delay")).alias("d"), "step")).alias("_worst")))
+    return (newest.join(totals, "experiment").join(slowed, "experiment", "left")
+            .select("experiment", "run_id", "total_s", "earlier_runs", "earlier_median_s",
+                    (F.col("total_s") / F.col("earlier_median_s")).alias("ratio"),
+                    F.col("_worst.step").alias("slowed_step"), (-F.col("_worst.d")).alias("delay_s")))
+
+
+def option_pairs(variants: DataFrame) -> DataFrame:
+    """(option, without_variant, with_variant) for variants that differ in one option, off in the first.
+
+    Each variant is listed once per option, keyed by all its other options, so that an
+    equality join finds the pairs.
+    """
+    options = OPTIONS.fieldNames()
+
+    def is_on(option: str) -> Column:
+        return F.coalesce(F.col(option).cast("int") > 0, F.lit(False))
+
+    listed = F.array(*[F.struct(F.lit(o).alias("option"), is_on(o).alias("on"), F.to_json(
+        F.struct(*[c for c in options if c != o]), {"ignoreNullFields": "false"}).alias("others")) for o in options])
+    each = variants.select("variant", F.explode(listed).alias("_o")).select("variant", "_o.*")
+    off = each.where(~F.col("on")).select("option", "others", F.col("variant").alias("without_variant"))
+    on = each.where("on").select("option", "others", F.col("variant").alias("with_variant"))
+    return off.join(on, ["option", "others"]).drop("others")
+
+
+def option_effects(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] = SIZES,
+                   clusters: tuple[str, ...] = CLUSTERS) -> DataFrame:
+    """What switching on one option did to the total time, whatever else was on."""
+    rec = with_positive(latest_parsed(runs), "total_s").where(
+        F.col("size").isin(*sizes) & F.col("cluster").isin(*clusters))
+
+    def side(name: str) -> DataFrame:
+        return rec.select("cluster", "size", F.col("variant").alias(f"{name}_variant"), F.col("total_s").alias(f"{name}_s"))
+
+    return (option_pairs(variants).join(side("without"), "without_variant")
+            .join(side("with"), ["cluster", "size", "with_variant"])
+            .select("cluster", "size", "option", "without_variant", "with_variant", "without_s", "with_s",
+                    (F.col("without_s") / F.col("with_s")).alias("speedup")))
+
+
+def layout_comparison(runs: DataFrame, variants: DataFrame, sizes: tuple[str, ...] = SIZES) -> DataFrame:
+    """Each step's time with one storage node and with three, and how many times faster three are."""
+    steps = (latest_parsed(runs).where(F.col("size").isin(*sizes))
+             .join(variants.select("variant").distinct(), "variant")
+             .select("size", "variant", "cluster", F.explode("checkpoints").alias("step", "_m"))
+             .where(F.col("step").isin(*STEPS)).withColumn("_s", F.col("_m.elapsed_s")))
+    one, three = (with_positive(steps, "_s").where(F.col("cluster") == c).select(
+        "size", "variant", "step", F.col("_s").alias(name)) for c, name in zip(CLUSTERS, ("one_node_s", "three_nodes_s")))
+    return one.join(three, ["size", "variant", "step"]).withColumn("speedup", F.col("one_node_s") / F.col("three_nodes_s"))
 
 
 def approx_step_time_quantiles(runs: DataFrame, accuracy: int = 10_000) -> DataFrame:

@@ -134,12 +134,13 @@ class SalesRun:
     the category table; loading through the run's session is what makes the
     adaptive-execution option apply. With ``history_dir`` the run's record is
     stored in that history location; with ``replace_label`` the history is then
-    compacted so the record replaces earlier records of the same label.
+    compacted so the record replaces earlier records of the same label. A label
+    that depends on the input's size may be a function of the rows loaded.
     """
 
     def __init__(self, spark: SparkSession,
                  load: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
-                 options: SalesOptions = SalesOptions(), label: str = "run", k: int = 3,
+                 options: SalesOptions = SalesOptions(), label: str | Callable[[int], str] = "run", k: int = 3,
                  output_dir: str | None = None, history_dir: str | None = None,
                  replace_label: bool = True):
         self.spark = session_for(spark, options)
@@ -170,7 +171,7 @@ class SalesRun:
         except Exception:
             sc = None
         if sc is not None:
-            sc.setJobGroup(name, f"{self.label} {name}")
+            sc.setJobGroup(name, name if callable(self.label) else f"{self.label} {name}")
         else:
             self.spark.addTag(name)
         t0 = time.perf_counter()
@@ -197,6 +198,8 @@ class SalesRun:
         rows: dict[str, int] = {}
 
         rows["1_load"] = self._step("1_load", transactions.count)
+        if callable(self.label):
+            self.label = self.label(rows["1_load"])
         feat = featured(transactions)
         rows["2_features"] = self._step("2_features", feat.count)
         if o.cache_prefilter:

@@ -26,6 +26,7 @@ class VersionedTable:
         self.fmt = fmt
         self._latest: int | None = None
         self._known = False
+        self._written: list[int] = []
 
     @property
     def log_path(self) -> str:
@@ -78,19 +79,34 @@ class VersionedTable:
                 partition_by: list[str] | None = None, version: int | None = None) -> int:
         """Write ``df`` as a version and commit it; returns the version number.
 
-        Without ``version`` the next number is taken. Writing a given version
-        again (a replayed micro-batch) replaces that version's data.
+        Without ``version`` the next number is taken. A given version that is
+        committed already (a replayed micro-batch) is left as it is.
         """
         if version is None:
             current = self.current_version()
             version = 0 if current is None else current + 1
+        elif not self.commits().where(F.col("version") == version).isEmpty():
+            return version
         writer = df.write.mode("overwrite").format(self.fmt)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(self.version_path(version))
         self.commit(version, notes)
+        self._written.append(version)
         return version
 
+    def remove_old(self, keep: int = 2) -> None:
+        """Delete all but the last ``keep`` versions that this object has published.
+
+        The one before the latest stays for readers that are still at it. Versions of
+        other runs are not touched, and the commit log keeps every note.
+        """
+        java = self.spark.sparkContext._jvm
+        conf = self.spark._jsparkSession.sessionState().newHadoopConf()
+        while len(self._written) > keep:
+            path = java.org.apache.hadoop.fs.Path(self.version_path(self._written.pop(0)))
+            path.getFileSystem(conf).delete(path, True)
+
     def next_version(self) -> int:
         current = self.current_version()
         return 0 if current is None else current + 1
