@@ -14,7 +14,7 @@ import pytest
 from tillroll.session import checkpoint_root, local_session
 
 TABLES = ("transactions", "category_meta", "price_bands", "variant_options", "run_history",
-          "step_log", "listener_events")
+          "step_log", "listener_events", "engine_log_lines")
 
 
 @pytest.fixture(scope="session")

@@ -32,6 +32,7 @@ CASES = [
     (streams.purchase_sessions_backfill, streams.PURCHASE_SESSIONS_SQL),
     (sales.bought_together, sales.BOUGHT_TOGETHER_SQL),
     (sales.buyer_scores, sales.BUYER_SCORES_SQL),
+    (pipeline.variant_plan_check, pipeline.VARIANT_PLAN_CHECK_SQL),
     (pipeline.late_sales_corrections, pipeline.LATE_SALES_CORRECTIONS_SQL),
     (pipeline.stage_row_counts, pipeline.STAGE_ROW_COUNTS_SQL),
     (pipeline.summary_merge, pipeline.SUMMARY_SQL),
@@ -59,6 +60,7 @@ RUN_CASES = [
     (runs.run_summary, runs.RUN_SUMMARY_SQL),
     (runs.best_variant, runs.BEST_VARIANT_SQL),
     (runs.repeat_run_stats, runs.REPEAT_RUN_STATS_SQL),
+    (runs.event_log_ingest, runs.EVENT_LOG_INGEST_SQL),
     (runs.run_regressions, runs.RUN_REGRESSIONS_SQL),
     (runs.option_effects, runs.OPTION_EFFECTS_SQL),
     (runs.layout_comparison, runs.LAYOUT_COMPARISON_SQL),

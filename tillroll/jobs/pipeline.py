@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import astuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,6 +14,7 @@ from tillroll.operators import enrich as enrich_ops
 from tillroll.operators import features as feat
 from tillroll.operators.ranking import top_k_per_category
 from tillroll.plans.corrections import DailySales, late_corrections
+from tillroll.plans.executed import PlanFacts, executed_nodes
 from tillroll.plans.sales_job import (
     SalesOptions,
     SalesRun,
@@ -21,7 +24,7 @@ from tillroll.plans.sales_job import (
     size_label,
     summary_order,
 )
-from tillroll.plans.variants import compare_runs, run_variants
+from tillroll.plans.variants import compare_runs, run_variants, variant_options
 from tillroll.session import work_dir
 from tillroll.sources.csv import write_single_csv
 from tillroll.sources.tables import read_table
@@ -190,6 +193,29 @@ def variant_equivalence(spark: SparkSession, root: str, cluster: str = "local")
     return spark.createDataFrame(rows, schema)
 
 
+def variant_plan_check(spark: SparkSession, root: str) -> DataFrame:
+    """Per variant: how its run joined, cached and partitioned, and whether its options ask for that."""
+    found = []
+    for name, options in variant_options(read_table(spark, root, "variant_options")):
+        plans: list[PlanFacts] = []
+        with SalesRun(spark, loader(root), options, label=name, inspect=lambda summary, ranking: plans.append(
+                PlanFacts.read(executed_nodes(summary), executed_nodes(ranking)))) as run:
+            run.run()
+        found.append((name, *astuple(plans[0]), plans[0].fits(options)))
+    return spark.createDataFrame(found, (
+        "variant string, join_strategy string, cached_before_filter boolean, cached_after_filter boolean, "
+        "partitioning string, adaptive boolean, rank_limited boolean, as_requested boolean"))
+
+
+VARIANT_PLAN_CHECK_SQL = """
+SELECT variant, CASE WHEN broadcast THEN 'broadcast' ELSE 'shuffle' END AS join_strategy,
+       cache_prefilter AS cached_before_filter, cache AS cached_after_filter,
+       CASE WHEN repartition > 0 THEN 'repartition' WHEN "coalesce" > 0 THEN 'coalesce' ELSE 'none' END AS partitioning,
+       aqe AS adaptive, true AS rank_limited, true AS as_requested
+FROM variant_options
+"""
+
+
 def summary_merge(spark: SparkSession, root: str) -> DataFrame:
     """The stored sales summary after folding in every sale-date batch exactly once."""
     from tillroll.plans.history import SummaryStore, by_sale_date

@@ -9,8 +9,9 @@ from tillroll.operators import runs as R
 from tillroll.operators import steplog
 from tillroll.session import work_dir
 from tillroll.plans.history import HistoryLocation
-from tillroll.sources.schemas import RUN_HISTORY
-from tillroll.sources.tables import read_table
+from tillroll.sources.engine_logs import log_events
+from tillroll.sources.schemas import LISTENER_EVENTS, RUN_HISTORY
+from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.versioned import VersionedTable
 
 
@@ -336,6 +337,78 @@ def event_log_history(spark: SparkSession, root: str) -> DataFrame:
     return recs
 
 
+def ingest_logs(spark: SparkSession, lines: DataFrame, variants: DataFrame, path: str) -> DataFrame:
+    """One run record per application from log lines; events and step metrics are stored below ``path``."""
+    ev_path, step_path = f"{path}/events", f"{path}/step_metrics"
+    log_events(lines).write.mode("overwrite").parquet(ev_path)  # logs are large and parsed once
+    events = spark.read.schema(LISTENER_EVENTS).parquet(ev_path)
+    ev.step_metrics(events).write.mode("overwrite").parquet(step_path)
+    return ev.app_records(events, variants, spark.read.parquet(step_path))
+
+
+def event_log_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """One run record per application from the engine's raw logs, unfinished ones included."""
+    lines = spark.read.parquet(table_path(root, "engine_log_lines")).select("log_file", "line")
+    return ingest_logs(spark, lines, _variants(spark, root), work_dir(spark, "event_log_ingest"))
+
+
+EVENT_LOG_INGEST_SQL = """
+WITH e AS (
+  SELECT DISTINCT log_file, j->>'Event' AS event, j FROM (
+    SELECT log_file, CASE WHEN json_valid(line) THEN CAST(line AS JSON) END AS j FROM engine_log_lines)
+  WHERE json_type(j) = 'OBJECT'
+),
+owner AS (SELECT log_file, min(j->>'App ID') AS app_id FROM e
+          WHERE event = 'SparkListenerApplicationStart' GROUP BY log_file),
+a AS (
+  SELECT o.app_id, e.event, e.j, CAST(CASE
+    WHEN event IN ('SparkListenerApplicationStart', 'SparkListenerApplicationEnd') THEN j->>'Timestamp'
+    WHEN event = 'SparkListenerJobStart' THEN j->>'Submission Time'
+    WHEN event = 'SparkListenerJobEnd' THEN j->>'Completion Time' END AS BIGINT) AS ms
+  FROM e JOIN owner o USING (log_file) WHERE o.app_id IS NOT NULL
+),
+apps AS (
+  SELECT app_id, max(j->>'App Name') FILTER (WHERE event = 'SparkListenerApplicationStart') AS experiment, max(ms) AS last,
+         min(ms) FILTER (WHERE event = 'SparkListenerApplicationStart') AS s,
+         max(ms) FILTER (WHERE event = 'SparkListenerApplicationEnd') AS t
+  FROM a GROUP BY app_id
+),
+ends AS (SELECT app_id, j->>'Job ID' AS job, max(ms) AS t FROM a WHERE event = 'SparkListenerJobEnd' GROUP BY ALL),
+jobs AS (
+  SELECT a.app_id, a.j->>'Job ID' AS job, a.j->'Properties'->>'spark.jobGroup.id' AS step, min(a.ms) AS s, max(e.t) AS t,
+         any_value(CAST(a.j->'Stage IDs' AS BIGINT[])) AS stages
+  FROM a LEFT JOIN ends e ON e.app_id = a.app_id AND e.job = a.j->>'Job ID'
+  WHERE a.event = 'SparkListenerJobStart' GROUP BY ALL
+),
+heap AS (
+  SELECT app_id, CAST(j->>'Stage ID' AS BIGINT) AS stage, max(CAST(j->'Executor Metrics'->>'JVMHeapMemory' AS BIGINT)) AS b
+  FROM a WHERE event = 'SparkListenerStageExecutorMetrics' GROUP BY ALL
+),
+ram AS (
+  SELECT j.app_id, j.step, max(h.b) AS b FROM (SELECT app_id, step, unnest(stages) AS stage FROM jobs) j
+  JOIN heap h USING (app_id, stage) GROUP BY ALL
+),
+steps AS (
+  SELECT j.app_id, j.step, CASE WHEN count(j.t) = count(*) THEN (max(j.t) - min(j.s)) / 1000.0 END AS elapsed_s,
+         CAST(round(CAST(any_value(r.b) / 1048576.0 AS DECIMAL(38,18)), 1) AS DOUBLE) AS ram_mb
+  FROM jobs j LEFT JOIN ram r ON r.app_id = j.app_id AND r.step = j.step WHERE j.step IS NOT NULL GROUP BY j.app_id, j.step
+),
+maps AS (
+  SELECT app_id, max(ram_mb) AS peak_ram_mb,
+         map_from_entries(list({'key': step, 'value': {'elapsed_s': elapsed_s, 'ram_mb': ram_mb}})) AS checkpoints
+  FROM steps GROUP BY app_id
+)
+SELECT p.app_id, p.experiment, make_timestamp(p.last * 1000) AS timestamp, (p.t - p.s) / 1000.0 AS total_s, m.peak_ram_mb,
+       CASE WHEN v.variant IS NULL THEN NULL ELSE
+         {'cache': v.cache, 'cache_prefilter': v.cache_prefilter, 'broadcast': v.broadcast,
+          'repartition': v.repartition, 'coalesce': v."coalesce", 'aqe': v.aqe} END AS opts,
+       coalesce(m.checkpoints, MAP {}::MAP(VARCHAR, STRUCT(elapsed_s DOUBLE, ram_mb DOUBLE))) AS checkpoints
+FROM apps p LEFT JOIN maps m USING (app_id)
+LEFT JOIN variant_options v ON v.variant = regexp_extract(p.experiment, '^[^_]*_[^_]*_(.*)$', 1)
+ AND len(string_split(p.experiment, '_')) >= 3
+"""
+
+
 def history_merge(spark: SparkSession, root: str) -> DataFrame:
     """Run records from step lines merged into the run history, newest record per label."""
     recs = steplog.run_records(read_table(spark, root, "step_log"), _variants(spark, root))

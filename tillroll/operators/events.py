@@ -59,9 +59,9 @@ def step_metrics(events: DataFrame) -> DataFrame:
                     F.round(F.col("_peak") / F.lit(MIB), 1).alias("ram_mb")))
 
 
-def app_records(events: DataFrame, variants: DataFrame) -> DataFrame:
-    """One run record per application, keyed by app_id."""
-    steps = step_metrics(events)
+def app_records(events: DataFrame, variants: DataFrame, steps: DataFrame | None = None) -> DataFrame:
+    """One run record per application, keyed by app_id; ``steps`` may pass its stored step metrics."""
+    steps = step_metrics(events) if steps is None else steps
     step_maps = steps.groupBy("app_id").agg(
         F.map_from_entries(F.collect_list(F.struct("step", F.struct("elapsed_s", "ram_mb"))))
         .alias("checkpoints"),

@@ -136,13 +136,14 @@ class SalesRun:
     stored in that history location; with ``replace_label`` the history is then
     compacted so the record replaces earlier records of the same label. A label
     that depends on the input's size may be a function of the rows loaded.
+    ``inspect`` is shown the executed summary and ranking while their caches exist.
     """
 
     def __init__(self, spark: SparkSession,
                  load: Callable[[SparkSession], tuple[DataFrame, DataFrame]],
                  options: SalesOptions = SalesOptions(), label: str | Callable[[int], str] = "run", k: int = 3,
                  output_dir: str | None = None, history_dir: str | None = None,
-                 replace_label: bool = True):
+                 replace_label: bool = True, inspect: Callable[[DataFrame, DataFrame], None] | None = None):
         self.spark = session_for(spark, options)
         self.load = load
         self.options = options
@@ -151,6 +152,7 @@ class SalesRun:
         self.output_dir = output_dir
         self.history_dir = history_dir
         self.replace_label = replace_label
+        self.inspect = inspect
         self._cached: list[DataFrame] = []
         self._metrics: dict[str, tuple[float, float | None]] = {}
 
@@ -218,13 +220,15 @@ class SalesRun:
         enriched = enrich(filtered, dim, broadcast=o.broadcast, dim_rows=dim_rows)
         rows["4_join"] = self._step("4_join", enriched.count)
 
-        summary = self._step("5_groupby",
-                             lambda: sales_summary(enriched).orderBy(*summary_order()).checkpoint(eager=True))
+        summed = sales_summary(enriched).orderBy(*summary_order())
+        summary = self._step("5_groupby", lambda: summed.checkpoint(eager=True))
         rows["5_groupby"] = summary.count()
 
-        top = self._step("6_window_rank",
-                         lambda: top_k_per_category(filtered, self.k).checkpoint(eager=True))
+        ranked = top_k_per_category(filtered, self.k)
+        top = self._step("6_window_rank", lambda: ranked.checkpoint(eager=True))
         rows["6_window_rank"] = top.count()
+        if self.inspect:
+            self.inspect(summed, ranked)
 
         out_path = None
         if self.output_dir:
