@@ -14,32 +14,25 @@ class WordEncoder(dict):
 
     Maps each word to its ids, as little-endian unsigned 32-bit numbers. The first
     ``remember`` short words stay known; they hold nearly all frequent ones. Words
-    that aren't known are noted while texts are read and encoded together.
+    that aren't known are gathered from many texts and encoded together, as one text
+    with ``separator`` between them, a special token of the tokenizer.
     """
 
-    def __init__(self, model: str, remember: int = 600_000, longest: int = 64):
+    def __init__(self, model: str, remember: int = 600_000, longest: int = 64, separator: str = "<|endoftext|>"):
         super().__init__({"": b""})
         self.tokenizer = Tokenizer.from_str(model)
-        self.remember, self.longest = remember, longest
-        self.missed: list[str] = []
+        self.remember, self.longest, self.separator = remember, longest, separator
+        self.separator_id = self.tokenizer.token_to_id(separator)
+        self.passing: dict[str, bytes] = {}  # words of the current texts that don't stay known
         self.update(self._look_up([",", "."]))
 
-    def __missing__(self, word: str) -> None:
-        self.missed.append(word)
+    def __missing__(self, word: str) -> bytes:
+        return self.passing[word]
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
-        rows, self.missed = [], []
-        for text in texts:
-            seen = len(self.missed)
-            ids = list(map(self.__getitem__, (text or "").replace("\n", " ").split(" ")))
-            rows.append((ids, self.missed[seen:]))
-        new = self._learn(set(self.missed))
-        for ids, missed in rows:
-            at = -1
-            for word in missed:
-                at = ids.index(None, at + 1)
-                ids[at] = new[word]
-        return [b"".join(ids) for ids, _ in rows]
+        split = [(text or "").replace("\n", " ").split(" ") for text in texts]
+        self.passing = self._learn(set().union(*split).difference(self))
+        return [b"".join(map(self.__getitem__, words)) for words in split]
 
     def _learn(self, words: set[str]) -> dict[str, bytes]:
         """In plain words, a comma or full stop after a letter is a token of its own."""
@@ -54,8 +47,21 @@ class WordEncoder(dict):
         return ids
 
     def _look_up(self, words: list[str]) -> dict[str, bytes]:
-        found = self.tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        return {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(words, found)}
+        if self.separator_id is None:
+            plain, rest = [], words
+        else:
+            plain, rest = [w for w in words if "|" not in w], [w for w in words if "|" in w]
+        found = {}
+        for at in range(0, len(plain), 2000):
+            part = plain[at:at + 2000]
+            ids = np.array(self.tokenizer.encode(self.separator.join(part), add_special_tokens=False).ids, "<u4")
+            ends = [*(4 * (ids == self.separator_id).nonzero()[0]).tolist(), 4 * len(ids)]
+            data, start = ids.tobytes(), 0
+            for word, end in zip(part, ends):
+                found[word] = data[start:end]
+                start = end + 4
+        encoded = self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)
+        return found | {word: np.array(e.ids, "<u4").tobytes() for word, e in zip(rest, encoded)}
 
 
 @lru_cache(maxsize=1)
