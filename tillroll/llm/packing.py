@@ -24,6 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.graph import stored
 from tillroll.llm.word_ids import word_encoder
 
 
@@ -111,26 +112,29 @@ def place(lengths: np.ndarray, capacity: Capacity) -> tuple[np.ndarray, np.ndarr
     return bins, offsets
 
 
-def pack_pieces(pieces: DataFrame, n_rows: int, capacity: Capacity = Capacity(), key: str = "doc_id",
-                group_rows: int = 20_000) -> DataFrame:
+def pack_pieces(pieces: DataFrame, n_rows: int, capacity: Capacity = Capacity(), group_rows: int = 20_000) -> DataFrame:
     """``pieces`` with ``sequence_id`` and ``offset``; other columns pass through.
 
-    ``n_rows`` is about the number of pieces; one group gets ``group_rows`` of them.
+    Only lengths are gathered in groups, about ``group_rows`` of them; the places found are then
+    joined to the rows. ``pieces`` must be a stored table or otherwise give the same rows in the
+    same partitions when read again. ``n_rows`` is about their number.
     """
     groups = max(1, round(n_rows / group_rows))
-    pieces = pieces.drop("sequence_id", "offset")
-    dealt = pieces.withColumn("sequence_id", F.pmod(F.xxhash64(key, "piece"), F.lit(groups)))
+    numbered = pieces.drop("sequence_id", "offset").withColumn("_row", F.monotonically_increasing_id())
+    dealt = numbered.select("_row", "length", F.pmod(F.xxhash64("_row"), F.lit(groups)).alias("sequence_id"))
 
     def pack(group: pd.DataFrame) -> pd.DataFrame:
         bins, offsets = place(group["length"].to_numpy(np.int64), capacity)
-        return group.assign(sequence_id=group["sequence_id"].to_numpy(np.int64) * 2**32 + bins, offset=offsets)
+        ids = group["sequence_id"].to_numpy(np.int64) * 2**32 + bins
+        return pd.DataFrame({"_row": group["_row"], "sequence_id": ids, "offset": offsets})
 
-    schema = dealt.withColumn("offset", F.lit(0).cast("long")).schema
-    return dealt.groupBy("sequence_id").applyInPandas(pack, schema)
+    places = dealt.groupBy("sequence_id").applyInPandas(pack, "_row long, sequence_id long, offset long")
+    return numbered.join(places, "_row").drop("_row")
 
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, capacity: Capacity = Capacity(),
                    with_ids: bool = True) -> DataFrame:
     """Documents as packed pieces; ``ids_crc32`` stands for the ids where they aren't needed."""
     pieces = token_pieces(docs, tokenizer, capacity.tokens).withColumn("ids_crc32", F.crc32("ids"))
-    return pack_pieces(pieces if with_ids else pieces.drop("ids"), docs.count(), capacity)
+    pieces = stored(pieces if with_ids else pieces.drop("ids"), "pieces")
+    return pack_pieces(pieces, pieces.count(), capacity)
