@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import discard, link_members, stored
+from tillroll.llm.graph import discard, link_members, needed, stored
 from tillroll.llm.hashing import mix, powers, prefix_hash, substring_hashes
 
 ALIKE = 0.9
@@ -138,8 +138,9 @@ def repeated_lines(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     texts = stored(texts.dropDuplicates(["node"]), "line_texts")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(
-            texts.toDF("b", "text_b").hint("merge"), "b")
+        own = needed(texts, pairs)
+        pairs = pairs.join(own.toDF("a", "text_a").hint("merge"), "a").join(
+            own.toDF("b", "text_b").hint("merge"), "b")
         most = F.floor((1 - ALIKE) * F.greatest(F.length("text_a"), F.length("text_b")) + 1e-9).cast("int")
         return pairs.withColumn("most", most).where("levenshtein(text_a, text_b, most) >= 0").select("a", "b")
 

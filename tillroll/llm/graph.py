@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
 
-FIRST_HUBS, HUBS_GROW = 4, 32
+FIRST_HUBS, HUBS_GROW = 4, 3
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # what ``stored`` wrote in this run
 
 
@@ -77,6 +77,12 @@ def nearby(links: DataFrame, steps: int = 4) -> DataFrame:
     return found
 
 
+def needed(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose node is part of a pair, so that a few pairs don't move all texts."""
+    nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    return texts.join(nodes, "node", "left_semi")
+
+
 def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame], may_link: str,
                  hubs: int = FIRST_HUBS) -> DataFrame:
     """Connected groups of nodes that meet in buckets and are found alike: ``id`` and ``root``.
@@ -102,8 +108,9 @@ def link_members(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
         first = members.withColumn("place", F.row_number().over(order)).where(F.col("place") <= hubs).drop("place")
         hub = first.select("bucket", *[F.col(c).alias(f"{c}_a") for c in ("node", "rank", "root", *facts)])
         pairs = members.join(hub, "bucket").where(f"rank_a < rank and root != root_a and {may_link}")
-        pairs = pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct()
+        pairs = stored(pairs.select(F.col("node_a").alias("a"), F.col("node").alias("b")).distinct(), "pairs")
         found = stored(compare(pairs), "alike")
+        discard(pairs)
         if not found.isEmpty():
             links = links.union(found)
             groups = stored(nearby(links), "groups")

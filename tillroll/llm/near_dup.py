@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.graph import discard, link_members, stored
+from tillroll.llm.graph import discard, link_members, needed, stored
 from tillroll.llm.hashing import mix, shingle_set
 
 COLLECTIONS = 12
@@ -96,8 +96,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     texts = stored(texts.select("node", "text"), "texts")
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = pairs.join(texts.toDF("a", "text_a").hint("merge"), "a").join(
-            texts.toDF("b", "text_b").hint("merge"), "b")
+        own = needed(texts, pairs)
+        pairs = pairs.join(own.toDF("a", "text_a").hint("merge"), "a").join(
+            own.toDF("b", "text_b").hint("merge"), "b")
         return similar(pairs, words, percent)
 
     groups = link_members(members.select("bucket", "node", "size", "n"), compare,
