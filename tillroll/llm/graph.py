@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.session import work_dir
 
-FIRST_HUBS, HUBS_GROW = 4, 3
+FIRST_HUBS, HUBS_GROW = 4, 8
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # what ``stored`` wrote in this run
 
 
