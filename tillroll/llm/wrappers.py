@@ -8,9 +8,10 @@ tree, and groups are elements with all they hold.
 
 Wrappers are merged first within each task and then by host, in steps, so all pages take
 part and no task sees more than the wrappers of some others. A group belongs to the main
-text unless its tag or class says that it is a menu, notice, advert or the like, or most
-of its text in the whole host is links and it is in no article or main element. Of what is left, only article and main elements
-count on pages where they hold text.
+text unless its tag or class says that it is a menu, notice, advert or the like. Outside
+article and main elements it must also hold a text slot, as text that all pages of a host
+share belongs to the template, and most of its text in the whole host must not be links.
+Of what is left, only article and main elements count on pages where they hold text.
 
 A null page has an empty text. A page without a host is matched with others like it.
 """
@@ -20,8 +21,10 @@ from __future__ import annotations
 import html
 import json
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,8 +33,9 @@ from pyspark.sql import functions as F
 from tillroll.llm.graph import stored
 
 TOKENS = re.compile(r"<!--.*?(?:-->|$)|<(script|style|template|noscript|textarea|title)\b[^>]*>.*?(?:</\1\s*>|$)"
-                    r"|<(/?)([a-zA-Z][\w:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>?|<[!?][^>]*>?", re.S | re.I)
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+                    r"|<(/?)([a-zA-Z][\w:-]*)((?:=\s*(?:\"[^\"]*\"|'[^']*')|[^>])*)>?|<[!?][^>]*>?", re.S | re.I)
+ATTRIBUTES = re.compile(r"([^\s=\"'/>]+)\s*(?:=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+NAMING = {"class", "id", "role"}
 VOID = {*"area base br col embed hr img input link meta param source track wbr".split()}
 BLOCKS = {*("address article aside blockquote body center dd details div dl dt fieldset figcaption figure footer form h1 h2 "
             "h3 h4 h5 h6 header hr html li main nav ol p pre section summary table tbody td tfoot th thead tr ul").split()}
@@ -42,8 +46,25 @@ SAYS_NOT_TEXT = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|header|legal|login|masthead|"
     r"menu|modal|nav\w*|newsletter|notice|pagination|pager|popup|promo\w*|related|repl(?:y|ies)|search|share|sharing|sidebar|"
     r"side|skip|social|sponsor\w*|subscribe|tags?|toolbar|widget)(?:$|[\s_-])", re.I)
+LAYOUT = re.compile(r"^(?:no|has|with|without|hide|is)[_-]", re.I)  # "no-sidebar" tells how a page looks, not what a group is
+HEADINGS = {*"h1 h2 h3 h4 h5 h6".split()}
 ARTICLE = re.compile(r"^(?:article|main)\b|[ .](?:article|main|content|post|entry)(?:[_-]?(?:body|content|text))?(?: |$)", re.I)
 
+MAX_DEPTH = 150  # elements nested deeper stand beside each other
+TEMPLATE_PAGES = 3  # pages on which a text must be the same to count as the host's own
+
+
+@lru_cache(maxsize=100_000)
+def is_aside(label: str) -> bool:
+    """Whether a group's tag, class, id or role says that it isn't main text."""
+    tag, _, names = label.partition(" ")
+    if tag in NOT_TEXT or tag == "main":
+        return tag != "main"
+    names = " ".join(name for name in names.split() if not LAYOUT.match(name))
+    if tag in HEADINGS:
+        names = re.sub("header", "", names, flags=re.I)
+    return bool(SAYS_NOT_TEXT.search(names))
+
 
 class Node:
     """An element of a page: its label (tag, class and id), and texts and elements in order."""
@@ -58,6 +79,7 @@ def parse(page: str) -> Node:
     """The page's elements as a tree; tags that are never closed end with what holds them."""
     root = Node("html", "html")
     open_ = [root]
+    too_deep: Counter[str] = Counter()
     at = 0
     for token in TOKENS.finditer(page):
         if token.start() > at:
@@ -66,6 +88,9 @@ def parse(page: str) -> Node:
         tag = (token[3] or "").lower()
         if not tag or tag in ("html", "body"):
             continue
+        if token[2] and too_deep[tag]:
+            too_deep[tag] -= 1
+            continue
         if token[2]:
             depth = next((i for i in range(len(open_) - 1, 0, -1) if open_[i].tag == tag), 0)
             if depth and (tag in BLOCKS or not any(n.tag in BLOCKS for n in open_[depth + 1:])):
@@ -79,11 +104,16 @@ def parse(page: str) -> Node:
                     break
                 if open_[i].tag in BLOCKS:
                     break
-        names = " ".join(sorted({x for m in NAMES.finditer(token[4]) for x in (m[1] or m[2] or m[3] or "").split()}))
+        names = " ".join(sorted({x for m in ATTRIBUTES.finditer(token[4]) if m[1].lower() in NAMING
+                                 for x in (m[2] or m[3] or m[4] or "").split()}))
         node = Node(tag, f"{tag} {re.sub(r'[0-9]+', '0', names)}".strip())
         open_[-1].parts.append(node)
-        if tag not in VOID and not token[4].endswith("/"):
+        if tag in VOID or token[4].endswith("/"):
+            continue
+        if len(open_) < MAX_DEPTH:
             open_.append(node)
+        else:
+            too_deep[tag] += 1
     if at < len(page):
         open_[-1].parts.append(page[at:])
     return root
@@ -92,23 +122,27 @@ def parse(page: str) -> Node:
 def infer(node: Node, linked: bool = False) -> dict:
     """The wrapper of one element: label, groups in order, characters of text and of links.
 
-    Inline elements are part of the text around them.
+    Inline elements are part of the text around them. ``same`` is a hash of the text, and
+    null for a text slot, which differs between pages.
     """
-    wrapper = {"label": node.label, "groups": [], "text": 0, "links": 0, "times": "one"}
+    wrapper = {"label": node.label, "groups": [], "text": 0, "links": 0, "times": "one", "pages": 1}
+    texts: list[str] = []
 
     def read(inner: Node, linked: bool) -> None:
         for part in inner.parts:
             if isinstance(part, str):
+                texts.append(part)
                 size = len(part.strip())
                 wrapper["text"] += size
                 wrapper["links"] += size * linked
-            elif part.tag in BLOCKS or part.tag in NOT_TEXT or SAYS_NOT_TEXT.search(part.label.partition(" ")[2]):
+            elif part.tag in BLOCKS or is_aside(part.label):
                 wrapper["groups"].append(infer(part, linked or part.tag == "a"))
             else:
                 read(part, linked or part.tag == "a")
 
     read(node, linked)
     wrapper["groups"] = fold(wrapper["groups"])
+    wrapper["same"] = crc32(" ".join("".join(texts).split()).encode("utf-8", "replace"))
     return wrapper
 
 
@@ -137,6 +171,7 @@ def align(a: dict, b: dict) -> dict:
     groups += [optional(other) for other in rest]
     times = {a["times"], b["times"]}
     return {"label": a["label"], "groups": fold(groups), "text": a["text"] + b["text"], "links": a["links"] + b["links"],
+            "pages": a["pages"] + b["pages"], "same": a["same"] if a["same"] == b["same"] else None,
             "times": "many" if "many" in times else "optional" if "optional" in times else "one"}
 
 
@@ -153,16 +188,20 @@ def slots(wrapper: dict) -> dict[str, bool]:
         return group["text"] + sum(t for t, _ in inner), group["links"] + sum(n for _, n in inner)
 
     def visit(group: dict, path: str, inside: bool = False) -> None:
-        tag, _, names = group["label"].partition(" ")
         text, links = sums(group)
         inside = inside or bool(ARTICLE.search(group["label"]))  # there, titles and references may be links
-        if tag in NOT_TEXT or SAYS_NOT_TEXT.search(names) or (2 * links > text and not inside):
-            wanted[path] = False
+        template = has_slots and group["same"] is not None and group["pages"] >= TEMPLATE_PAGES and not group["groups"]
+        if is_aside(group["label"]) or ((2 * links > text or template) and not inside):
+            wanted.setdefault(path, False)
             return
         wanted[path] = True
         for inner in group["groups"]:
             visit(inner, f"{path}/{inner['label']}", inside)
 
+    def varies(group: dict) -> bool:
+        return group["same"] is None or any(map(varies, group["groups"]))
+
+    has_slots = varies(wrapper)  # copies of one page don't tell template and text apart
     for group in wrapper["groups"]:
         visit(group, f"html/{group['label']}")
     return wanted
@@ -184,7 +223,7 @@ def text_of(tree: Node, wanted: dict[str, bool], only_articles: bool) -> str:
                     blocks[-1].append(part)
                 continue
             block = part.tag in BLOCKS
-            if block or part.tag in NOT_TEXT or SAYS_NOT_TEXT.search(part.label.partition(" ")[2]):
+            if block or is_aside(part.label):
                 below = f"{path}/{part.label}"
                 if not wanted.get(below, False):
                     continue
