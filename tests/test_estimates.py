@@ -80,6 +80,17 @@ def test_sample_is_repeatable(spark, root):
     assert a.exceptAll(b).isEmpty() and b.exceptAll(a).isEmpty()
 
 
+def test_sample_does_not_depend_on_how_files_are_split(spark, tmp_path, root):
+    for name in ("transactions", "category_meta"):
+        table = spark.read.parquet(f"{root}/{name}.parquet").coalesce(1)
+        table.write.option("parquet.block.size", 32 * 1024).parquet(f"{tmp_path}/{name}.parquet")
+    split = spark.newSession()
+    split.conf.set("spark.sql.files.maxPartitionBytes", 32 * 1024)
+    assert split.read.parquet(f"{tmp_path}/transactions.parquet").rdd.getNumPartitions() > 1
+    a, b = (sales.sampled_sales_summary(s, str(tmp_path), fraction=0.2, seed=7).collect() for s in (spark, split))
+    assert a and sorted(a, key=str) == sorted(b, key=str)
+
+
 def test_sample_estimates_large_groups(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     est = sales.sampled_sales_summary(spark, root, fraction=0.3, seed=1)

@@ -57,10 +57,15 @@ def test_adaptive_leaves_caller_settings_alone(spark, small):
     assert sorted(on.collect()) == sorted(off.collect())
 
 
+def cached(spark) -> set[int]:
+    return set(spark.sparkContext._jsc.getPersistentRDDs())
+
+
 def test_runs_release_their_caches(spark, small):
+    before = cached(spark)
     pipeline.cache_release(spark, small).collect()
     pipeline.cache_postfilter(spark, small).collect()
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert cached(spark) <= before
 
 
 def test_stage_counts_never_grow(spark, small):
@@ -105,10 +110,11 @@ def test_rank_reads_the_feed_twice(spark, small):
 def test_cache_options_add_their_steps_and_leave_nothing_cached(spark, small):
     from tillroll.plans.sales_job import SalesOptions, SalesRun
 
+    before = cached(spark)
     opts = SalesOptions(cache=True, cache_prefilter=True, broadcast=True, coalesce=2)
     with SalesRun(spark, pipeline.loader(small), opts, label="6k_local_cache_both") as run:
         result = run.run()
     assert {"2_cache_prefilter", "3_cache"} <= set(result.checkpoints)
     assert result.partitions is not None and result.partitions <= 2
-    assert spark.sparkContext._jsc.getPersistentRDDs().isEmpty()
+    assert cached(spark) <= before
     assert result.summary.count() == result.stage_rows["5_groupby"]

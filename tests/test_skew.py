@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.enrich import enrich_shuffle
+from tillroll.operators.enrich import MAX_BROADCAST_BYTES, enrich_broadcast, enrich_shuffle, hot_keys
 from tillroll.operators.ranking import rank_in_category, top_k_per_category
 from tillroll.sources.schemas import CATEGORY_META
 
@@ -33,6 +34,19 @@ def test_salted_join_spreads_a_hot_category(spark):
     assert joined.where((F.col("category") == "Hot") & (F.col("tier") != "A")).isEmpty()
 
 
+def test_only_hot_categories_are_repeated(spark):
+    assert set(hot_keys(_skewed(spark), "category", 8)) == {"Hot"}
+    assert set(hot_keys(_skewed(spark), "category", 16)) == {"Hot"} | {f"c{i}" for i in range(7)}
+    assert hot_keys(_skewed(spark).limit(0), "category", 8) == {}
+
+
+def test_too_large_a_table_is_not_broadcast(spark):
+    dim = spark.createDataFrame([("Hot", "v", "A")], CATEGORY_META)
+    assert enrich_broadcast(_skewed(spark), dim).where("tier = 'A'").count() == 12_000
+    with pytest.raises(ValueError, match="enrich_shuffle"):
+        enrich_broadcast(_skewed(spark), dim, dim_bytes=MAX_BROADCAST_BYTES + 1)
+
+
 def test_rank_of_a_hot_category_is_exact(spark):
     df = _skewed(spark)
     mine = rank_in_category(df).select("user_id", F.col("rank_in_cat").alias("a"))

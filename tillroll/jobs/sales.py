@@ -7,6 +7,7 @@ that run the job (cache, write, record) execute it and return what it left.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.jobs.sql_common import FEATURED_CTE, SUMMARY_SELECT, TOTAL
 from tillroll.operators import aggregate as agg
@@ -265,8 +266,14 @@ def approx_top_products(spark: SparkSession, root: str, k: int = 20) -> DataFram
 
 def sampled_sales_summary(spark: SparkSession, root: str, fraction: float = 0.01,
                           seed: int = 42) -> DataFrame:
-    """Sales summary estimated from a seeded Bernoulli sample of the raw rows."""
-    sample = _tx(spark, root).sample(withReplacement=False, fraction=fraction, seed=seed)
+    """Sales summary estimated from a seeded sample of the raw rows.
+
+    A row is drawn by its file and its place there, so the same seed gives the same
+    rows however the files are split into tasks.
+    """
+    tx = _tx(spark, root)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), 11)
+    sample = tx.where(draw < int(fraction * 2**53)).select(*tx.columns)
     fact = feat.discount_filter(feat.featured(sample))
     return agg.sampled_sales_summary(enrich_ops.enrich_broadcast(fact, _dim(spark, root)), fraction)
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.enrich import category_dimension
+from tillroll.operators.enrich import category_dimension, table_bytes
 from tillroll.session import work_dir
 from tillroll.sources.schemas import RUN_HISTORY, STEP_LOG, TRANSACTIONS
 from tillroll.sources.tables import read_table
@@ -57,9 +57,9 @@ def _run_closed(spark: SparkSession, name: str, build, root: str) -> DataFrame:
 def stream_hourly_summary(spark: SparkSession, root: str, lateness: str = "1 hour") -> DataFrame:
     """Hourly sales summaries by category, region and tier, emitted once each hour is closed."""
     dim = category_dimension(read_table(spark, root, "category_meta"))
-    rows = dim.count()
+    size = table_bytes(dim)
     return _run_closed(spark, "stream_hourly_summary",
-                       lambda feed: windows.hourly_summary(feed, dim, lateness, rows), root)
+                       lambda feed: windows.hourly_summary(feed, dim, lateness, size), root)
 
 
 def purchase_sessions(spark: SparkSession, root: str, gap_minutes: int = 30,

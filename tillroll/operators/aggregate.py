@@ -76,11 +76,8 @@ def unmatched_categories(complete: DataFrame, dim: DataFrame, key: str = "catego
     Rows are aggregated per distinct value before anything is joined, so the
     suggestion lookup touches one row per value rather than one per sale.
     """
-    from tillroll.operators.enrich import MAX_BROADCAST_ROWS, dimension_rows
-
     keys = dim.select(key)
-    small = dimension_rows(keys) <= MAX_BROADCAST_ROWS
-    missing = complete.join(F.broadcast(keys) if small else keys, on=key, how="left_anti")
+    missing = complete.join(keys, on=key, how="left_anti")
     volume = missing.groupBy(key).agg(
         F.count(F.lit(1)).alias("rows"),
         F.sum(revenue_decimal()).cast("double").alias("revenue"),
@@ -88,7 +85,7 @@ def unmatched_categories(complete: DataFrame, dim: DataFrame, key: str = "catego
     suggestions = (keys.withColumn("_norm", normalised_key(key))
                    .groupBy("_norm").agg(F.min(key).alias("near_match")))
     return (volume.withColumn("_norm", normalised_key(key))
-            .join(F.broadcast(suggestions) if small else suggestions, on="_norm", how="left")
+            .join(suggestions, on="_norm", how="left")
             .select(key, "rows", "revenue", "near_match"))
 
 

@@ -1,25 +1,17 @@
 """Category lookup: validated dimension, broadcast join and salted shuffle join.
 
-The dimension is a small lookup table. It is broadcast only after its row count
-has been checked against a bound; above the bound, or when a shuffle join is
-requested, the lookup runs as a sort-merge join whose keys are salted so that a
-category holding a large share of the rows is spread over many tasks.
+The caller chooses the join. A broadcast ships the dimension to every task, after
+a check that it is small enough for that; a shuffle join is a sort-merge join in
+which categories that hold a large share of the rows are spread over many tasks.
 """
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-log = logging.getLogger(__name__)
-
-# Largest dimension, in rows, that is ever broadcast to every task.
-MAX_BROADCAST_ROWS = 200_000
-
-# Upper bound on the rows of the salted dimension (dimension rows x salt buckets).
-MAX_SALTED_DIMENSION_ROWS = 50_000_000
+# Largest dimension, in bytes of its values, that is broadcast to every task.
+MAX_BROADCAST_BYTES = 256 * 2**20
 
 
 def category_dimension(dim: DataFrame, key: str = "category",
@@ -39,8 +31,10 @@ def category_dimension(dim: DataFrame, key: str = "category",
     return dim.select(*[guarded.alias(c) if c == key else F.col(c) for c in columns])
 
 
-def dimension_rows(dim: DataFrame) -> int:
-    return dim.count()
+def table_bytes(df: DataFrame) -> int:
+    """Bytes of all values, written as text."""
+    sizes = [F.coalesce(F.octet_length(F.col(c).cast("string")), F.lit(0)) + 8 for c in df.columns]
+    return df.agg(F.sum(sum(sizes, F.lit(0)))).first()[0] or 0
 
 
 def _ordered(fact_cols: list[str], dim_cols: list[str], key: str) -> list[str]:
@@ -48,53 +42,58 @@ def _ordered(fact_cols: list[str], dim_cols: list[str], key: str) -> list[str]:
 
 
 def enrich_broadcast(fact: DataFrame, dim: DataFrame, key: str = "category",
-                     dim_rows: int | None = None,
-                     max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                     dim_bytes: int | None = None) -> DataFrame:
     """Left join that ships the dimension to every task.
 
-    The dimension's row count is checked first (``dim_rows`` may pass a count
-    the caller already has); a dimension above ``max_rows`` is joined with the
-    salted shuffle join instead.
+    A dimension of more than MAX_BROADCAST_BYTES is an error, as it would not fit
+    beside the tasks; ``enrich_shuffle`` joins it. ``dim_bytes`` may pass a size
+    that the caller has measured already.
     """
-    rows = dimension_rows(dim) if dim_rows is None else dim_rows
-    if rows > max_rows:
-        log.warning("dimension has %d rows, above the broadcast bound %d; using a shuffle join",
-                    rows, max_rows)
-        return enrich_shuffle(fact, dim, key, dim_rows=rows)
+    size = table_bytes(dim) if dim_bytes is None else dim_bytes
+    if size > MAX_BROADCAST_BYTES:
+        raise ValueError(f"the lookup table holds {size} bytes, more than the {MAX_BROADCAST_BYTES} "
+                         "that are broadcast; join it with enrich_shuffle")
     joined = fact.join(F.broadcast(dim), on=key, how="left")
     return joined.select(*_ordered(fact.columns, dim.columns, key))
 
 
-def salt_buckets_for(df: DataFrame, dim_rows: int) -> int:
-    """One salt per shuffle partition, as long as the repeated dimension stays bounded.
+def hot_keys(fact: DataFrame, key: str, tasks: int) -> dict:
+    """Keys with more than an even task's share of the rows, and the tasks to spread each over.
 
-    With the shuffle partitions sized to the input (``session.scale_settings``),
-    even a category holding a third of all rows is split into partitions of
-    about the target size.
+    There are fewer of them than tasks, however many keys the rows have.
     """
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(parts, MAX_SALTED_DIMENSION_ROWS // max(dim_rows, 1)))
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).count()
+    share = F.col("count") * tasks / counts.agg(F.sum("count")).scalar()
+    found = counts.select(key, share.alias("share")).where("share > 1").collect()
+    return {r[0]: min(tasks, int(4 * r["share"]) + 1) for r in found}
 
 
 def enrich_shuffle(fact: DataFrame, dim: DataFrame, key: str = "category",
-                   salt_buckets: int | None = None, dim_rows: int | None = None) -> DataFrame:
+                   salt_buckets: int | None = None) -> DataFrame:
     """Left join by sort-merge, never broadcasting the dimension.
 
-    Each fact row gets a salt from a hash of all its columns (stable across
-    retries); the dimension is repeated once per salt. The join key becomes
-    (key, salt), so one hot category is spread over ``salt_buckets`` tasks.
+    The keys are counted first. Rows of a hot key get a salt from a hash of all
+    their columns (stable across retries), and only the dimension rows of hot keys
+    are repeated, once for each salt. ``salt_buckets`` is the number of tasks to
+    spread over; it defaults to the shuffle partitions.
     """
-    n = salt_buckets or salt_buckets_for(
-        fact, dimension_rows(dim) if dim_rows is None else dim_rows)
-    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), F.lit(n)).cast("int"))
-    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(n - 1))))
+    tasks = salt_buckets or int(fact.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    hot = hot_keys(fact, key, tasks)
+
+    def salts() -> Column:
+        if not hot:
+            return F.lit(1)
+        table = F.create_map(*[F.lit(x) for pair in hot.items() for x in pair])
+        return F.coalesce(F.element_at(table, F.col(key)), F.lit(1))
+
+    # rows without a key match nothing and may go anywhere
+    n = F.when(F.col(key).isNull(), tasks).otherwise(salts())
+    salted_fact = fact.withColumn("_salt", F.pmod(F.xxhash64(*fact.columns), n).cast("int"))
+    salted_dim = dim.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts() - 1)))
     joined = salted_fact.join(salted_dim.hint("merge"), on=[key, "_salt"], how="left")
     return joined.select(*_ordered(fact.columns, dim.columns, key))
 
 
-def enrich(fact: DataFrame, dim: DataFrame, broadcast: bool = True, key: str = "category",
-           dim_rows: int | None = None) -> DataFrame:
+def enrich(fact: DataFrame, dim: DataFrame, broadcast: bool = True, key: str = "category") -> DataFrame:
     """Category lookup by the requested strategy; both give identical rows."""
-    if broadcast:
-        return enrich_broadcast(fact, dim, key, dim_rows=dim_rows)
-    return enrich_shuffle(fact, dim, key, dim_rows=dim_rows)
+    return enrich_broadcast(fact, dim, key) if broadcast else enrich_shuffle(fact, dim, key)

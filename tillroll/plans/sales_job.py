@@ -216,8 +216,7 @@ class SalesRun:
             self._step("3_cache", filtered.count)
 
         dim = category_dimension(dim_raw)
-        dim_rows = dim.count()
-        enriched = enrich(filtered, dim, broadcast=o.broadcast, dim_rows=dim_rows)
+        enriched = enrich(filtered, dim, broadcast=o.broadcast)
         rows["4_join"] = self._step("4_join", enriched.count)
 
         summed = sales_summary(enriched).orderBy(*summary_order())

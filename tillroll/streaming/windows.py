@@ -28,10 +28,10 @@ def on_time(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
 
 
 def hourly_summary(feed: DataFrame, dim: DataFrame, lateness: str = "1 hour",
-                   dim_rows: int | None = None) -> DataFrame:
+                   dim_bytes: int | None = None) -> DataFrame:
     """Streaming sales summary per (hour of sale, category, region, tier)."""
     rows = enrich_broadcast(discount_filter(featured(on_time(feed, lateness))), dim,
-                            dim_rows=dim_rows)
+                            dim_bytes=dim_bytes)
     return (rows.withColumn("_event", ntz_as_instant("tx_ts"))
             .withWatermark("_event", lateness)
             .groupBy(F.window("_event", "1 hour").alias("w"), "category", "region", "tier")
