@@ -259,3 +259,19 @@ def test_a_mark_between_all_words_does_not_make_lines_alike():
     assert sorted(number) == [0, 2, 4]
     found = [{*key[line == i]} for i in range(3)]
     assert all(found) and not any(a & b for a, b in combinations(found, 2))
+
+
+def test_trees_with_few_vectors_and_long_queries():
+    rng = np.random.default_rng(4)
+    for n in (1, 3, 900):
+        vectors, queries = rng.normal(size=(n, 12)), 50 * rng.normal(size=(40, 12))
+        rows, scores = nearest.Tree(vectors).nearest(queries, 5)
+        assert rows.shape == (40, min(n, 5))
+        best = -np.sort(-(queries @ vectors.T), axis=1)[:, :5]
+        assert np.isclose(-np.sort(-scores, axis=1), best).mean() > 0.95
+        assert np.allclose(np.einsum("qkd,qd->qk", vectors[rows], queries), scores)
+
+
+def test_no_vectors_have_no_neighbours(spark):
+    none = spark.createDataFrame([], "vec_id long, embedding array<float>, score int")
+    assert nearest.nearest(none, F.lit(True)).count() == 0

@@ -23,7 +23,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PROJECTIONS = 8
-LEAF = 64
+LEAF = 128
+AT_ONCE = 1000  # queries put to a tree together
 BLOCK, QUERY_BLOCK = 25_000, 10_000
 Z_OF_RECALL = 1.96  # normal quantile of the probability to have met a nearer vector: 0.975
 
@@ -59,22 +60,32 @@ class Tree:
         self.low = np.array([points[rows].min(axis=0) for rows in self.rows])
         self.high = np.array([points[rows].max(axis=0) for rows in self.rows])
 
-    def nearest(self, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Rows and inner products of about the k best, in no order."""
-        scale = (self.longest / (query @ query)) ** 0.5
-        point = query * scale @ self.project[:-1]
-        away = (np.maximum(0, np.maximum(self.low - point, point - self.high)) ** 2).sum(axis=1)
-        rows, scores = np.empty(0, np.int64), np.empty(0)
-        limit = reach()
-        for leaf in np.argsort(away):
-            if len(rows) >= k and away[leaf] >= limit * 2 * (self.longest - scale * scores.min()):
-                break
-            found = self.vectors[leaf] @ query
-            better = found >= scores.min() if len(rows) >= k else slice(None)
-            rows, scores = np.append(rows, self.rows[leaf][better]), np.append(scores, found[better])
-            if len(rows) > k:
-                best = np.argpartition(-scores, k - 1)[:k]
-                rows, scores = rows[best], scores[best]
+    def nearest(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+        """Rows and inner products of each query's ``k`` best, or of all if fewer, in no order.
+
+        Each query visits its leaves in rings, 1, 1, 2, 4 and so on, from near to far; the
+        queries that a leaf is still open to are multiplied with it at once.
+        """
+        k = min(k, sum(map(len, self.rows)))
+        scale = np.sqrt(self.longest / np.einsum("ij,ij->i", queries, queries))
+        points = (queries * scale[:, None]) @ self.project[:-1]
+        away = np.zeros((len(queries), len(self.rows)))
+        for point, low, high in zip(points.T[:, :, None], self.low.T, self.high.T):
+            away += np.maximum(0, np.maximum(low - point, point - high)) ** 2
+        ring = np.frexp(away.argsort(axis=1).argsort(axis=1))[1]
+        rows, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf)
+        for now in range(ring.max() + 1):
+            still = 2 * reach() * (self.longest - scale * scores.min(axis=1))
+            visits = (ring == now) & (away < still[:, None])
+            for leaf in np.flatnonzero(visits.any(axis=0)):
+                who = np.flatnonzero(visits[:, leaf])
+                found = queries[who] @ self.vectors[leaf].T
+                better = found.max(axis=1) > scores[who].min(axis=1)
+                who, found = who[better], found[better]
+                found = np.hstack([scores[who], found])
+                best = np.argpartition(-found, k - 1, axis=1)[:, :k]
+                both = np.hstack([rows[who], np.broadcast_to(self.rows[leaf], (len(who), len(self.rows[leaf])))])
+                rows[who], scores[who] = np.take_along_axis(both, best, 1), np.take_along_axis(found, best, 1)
         return rows, scores
 
 
@@ -110,11 +121,15 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 20, key: str = "vec_i
         entries, queries = group[~group["asks"]], group[group["asks"]]
         found: list[tuple] = []
         if len(entries) and len(queries):
-            tree, members = Tree(np.stack(entries["v"])), entries["ids"].to_list()
-            for (query,), vector in zip(queries["ids"], queries["v"]):
-                rows, scores = tree.nearest(vector, k + 1)
-                ranked = sorted((-s, i) for row, s in zip(rows, scores) for i in members[row] if i != query)
-                found += [(query, i, -s) for s, i in ranked[:k]]
+            vectors, members = np.stack(entries["v"]), entries["ids"].to_list()
+            tree = Tree(vectors)
+            for at in range(0, len(queries), AT_ONCE):
+                part = queries.iloc[at:at + AT_ONCE]
+                asked = np.stack(part["v"])
+                for (query,), vector, rows in zip(part["ids"], asked, tree.nearest(asked, k + 1)[0]):
+                    scores = (vectors[rows] * vector).sum(axis=1).tolist()  # the same for a pair in any block
+                    ranked = sorted((-s, i) for row, s in zip(rows, scores) for i in members[row] if i != query)
+                    found += [(query, i, -s) for s, i in ranked[:k]]
         return pd.DataFrame(found, columns=["query_id", key, "score"])
 
     found = both.groupBy("size", "block", "query_block").applyInPandas(search, f"query_id long, `{key}` long, score double")
