@@ -94,9 +94,9 @@ def test_duplicate_dimension_is_rejected(spark, edge):
     with pytest.raises(Exception, match="repeats the category value: Stationery"):
         bad.collect()
     disc = discount_filter(featured(edge))
-    for joined in (enrich_broadcast(disc, bad), enrich_shuffle(disc, bad, salt_buckets=2)):
+    for join in (enrich_broadcast, enrich_shuffle):
         with pytest.raises(Exception, match="repeats the category value"):
-            agg.sales_summary(joined).collect()
+            agg.sales_summary(join(disc, bad)).collect()
     good = category_dimension(spark.createDataFrame(DIM, CATEGORY_META))
     assert sorted(good.collect()) == sorted(spark.createDataFrame(DIM, CATEGORY_META).collect())
 
