@@ -126,6 +126,23 @@ def test_dedup_matches_brute_force(spark, odd, scratch, horizon_s):
     assert_same_rows(got, want)
 
 
+def test_dedup_moves_new_sales_once(spark, scratch):
+    # made-up sales: copies, re-sends within and beyond ten minutes, and one without arrival time
+    t = [pd.Timestamp("2026-03-01") + pd.Timedelta(minutes=m) for m in (0, 0, 5, 11, 12, 30)]
+    rows = [(1, x) for x in [*t, None]] + [(2, None), (2, None), (None, t[0])]
+    feed = spark.createDataFrame([(u, None if x is None else x.to_pydatetime()) for u, x in rows],
+                                 "user_id long, ingest_ts timestamp_ntz")
+    feed.coalesce(1).write.parquet(f"{scratch}/feed")
+    shuffles = spark.sparkContext._jsc.sc().newShuffleId
+    first = shuffles()
+    batches.start_dedup(file_stream(spark, f"{scratch}/feed", schema=feed.schema), f"{scratch}/out",
+                        f"{scratch}/state", f"{scratch}/ck", 600).awaitTermination()
+    used = shuffles() - first - 1
+    got = {(r.user_id, r.ingest_ts) for r in batches.read_dedup_output(spark, f"{scratch}/out").collect()}
+    assert got == {(1, t[0]), (1, t[3]), (1, t[5]), (2, None), (None, t[0])}
+    assert used < 10  # three rounds, each with one move
+
+
 def _flat(df):
     from pyspark.sql import functions as F
     return df.withColumn("checkpoints", F.to_json(F.array_sort(F.map_entries("checkpoints"))))

@@ -8,7 +8,7 @@ batches are done, so a restart neither loses nor doubles rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
@@ -82,27 +82,29 @@ def start_dedup(feed: DataFrame, out_path: str, state_path: str, checkpoint: str
         cand = rows.where(F.col("_last").isNull()
                           | (F.col("ingest_ts") > F.col("_last") + horizon)).drop("_last")
         kept_parts = []
+        arrivals = Window.partitionBy("_k", "_key").orderBy(F.asc_nulls_last("ingest_ts"))
         while True:
-            anchors = cand.groupBy("_k", "_key").agg(F.min("ingest_ts").alias("_a"))
-            kept_parts.append(anchors)
-            cand = (cand.join(anchors, on=["_k", "_key"])
-                    .where(F.col("ingest_ts") > F.col("_a") + horizon).drop("_a")
-                    .checkpoint(eager=True))
+            # the earliest arrival of each sale, and those too late for it to drop
+            found = (cand.withColumns({"_a": F.first("ingest_ts").over(arrivals),
+                                       "_n": F.row_number().over(arrivals)})
+                     .where((F.col("_n") == 1) | (F.col("ingest_ts") > F.col("_a") + horizon))
+                     .checkpoint(eager=True))
+            kept_parts.append(found.where("_n = 1").select("_k", "_key", "_a"))
+            cand = found.where("_n > 1").select("_k", "_key", "ingest_ts")
             if cand.isEmpty():
                 break
         kept = kept_parts[0]
         for p in kept_parts[1:]:
             kept = kept.unionByName(p)
-        kept = kept.checkpoint(eager=True)
         (kept.select("_key.*", F.col("_a").alias("ingest_ts"))
          .write.mode("overwrite").parquet(f"{out_path}/batch={batch_id}"))
         newest = batch.agg(F.max("ingest_ts")).first()[0]
         memory = kept.select("_k", "_key", F.col("_a").alias("_last"))
         if remembered is not None:
             memory = remembered.unionByName(memory)
-        memory = memory.groupBy("_k", "_key").agg(F.max("_last").alias("_last"))
         if newest is not None:
             memory = memory.where(F.col("_last") + horizon >= F.lit(newest))
+        memory = memory.groupBy("_k", "_key").agg(F.max("_last").alias("_last"))
         state.publish(memory, version=batch_id)
 
     return _start(feed.writeStream.foreachBatch(process), checkpoint, available_now)
