@@ -101,3 +101,16 @@ def test_sessions_of_a_busy_buyer_cross_chunks_exactly(spark):
             prev = t
         want.append((u, start, prev, n, qty))
     assert got == sorted(want)
+
+
+def test_more_purchases_are_sessionized_in_more_tasks(spark, monkeypatch):
+    from tillroll.operators import sessions
+
+    df = spark.range(2000).select(
+        (F.col("id") % 50).alias("user_id"), F.lit(1).alias("quantity"),
+        F.timestamp_add("MINUTE", F.col("id"), F.expr("TIMESTAMP_NTZ'2024-01-01 00:00:00'")).alias("tx_ts"))
+    usual = sessions.sessionize(df)
+    monkeypatch.setattr(sessions, "ROWS_PER_TASK", 50)
+    many = sessions.sessionize(df)
+    assert many.rdd.getNumPartitions() >= 40 > usual.rdd.getNumPartitions()
+    assert sorted(many.collect()) == sorted(usual.collect())

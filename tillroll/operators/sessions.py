@@ -3,7 +3,8 @@
 A session ends when a buyer's next purchase comes more than ``gap`` after the
 previous one. Sessions are first found inside short time chunks per buyer
 (many small sorts), then the chunk-level pieces are merged across chunk
-boundaries with the same gap rule; a buyer has far fewer pieces than rows.
+boundaries with the same gap rule; a busy buyer has far fewer pieces than rows.
+Both steps sort and add up within tasks, so there are more tasks for more rows.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Purchases that one task sorts and adds up, on average.
+ROWS_PER_TASK = 500_000
+
+
 def _gap_exceeded(prev_end: str, start: str, gap_s: int):
     diff = F.timestamp_diff("MICROSECOND", F.col(prev_end), F.col(start))
     return F.col(prev_end).isNull() | (diff > F.lit(gap_s * 1_000_000))
@@ -25,7 +30,9 @@ def sessionize(rows: DataFrame, gap_s: int = 1800, chunk_s: int = 600,
     """
     chunk = F.floor(F.timestamp_diff("SECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"),
                                      F.col(ts)) / F.lit(chunk_s))
-    local = rows.select(user, ts, qty, chunk.alias("_chunk"))
+    usual = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+    tasks = max(usual, -(-rows.count() // ROWS_PER_TASK))
+    local = rows.select(user, ts, qty, chunk.alias("_chunk")).repartition(tasks, user, "_chunk")
     w = Window.partitionBy(user, "_chunk").orderBy(ts)
     pieces = (local.withColumn("_prev", F.lag(ts).over(w))
               .withColumn("_new", _gap_exceeded("_prev", ts, gap_s).cast("int"))
@@ -34,7 +41,8 @@ def sessionize(rows: DataFrame, gap_s: int = 1800, chunk_s: int = 600,
               .groupBy(user, "_chunk", "_sid")
               .agg(F.min(ts).alias("_start"), F.max(ts).alias("_end"),
                    F.count(F.lit(1)).alias("_rows"),
-                   F.coalesce(F.sum(qty), F.lit(0)).cast("long").alias("_items")))
+                   F.coalesce(F.sum(qty), F.lit(0)).cast("long").alias("_items"))
+              .repartition(tasks, user))
     w2 = Window.partitionBy(user).orderBy("_start", "_end")
     merged = (pieces.withColumn("_prev_end", F.max("_end").over(
                   w2.rowsBetween(Window.unboundedPreceding, -1)))
