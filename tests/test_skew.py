@@ -103,6 +103,20 @@ def test_sessions_of_a_busy_buyer_cross_chunks_exactly(spark):
     assert got == sorted(want)
 
 
+def test_sums_of_whole_units_equal_decimal_sums(spark):
+    from tillroll.functions.sales import exact_sum, net_revenue
+
+    values = [0.1, -0.25, 1.005, 1e-9, 0.1234567, 999.999999, 5e8, -0.0, None, 1 / 3]
+    df = spark.createDataFrame([(i % 3, v) for i, v in enumerate(values * 7)] + [(3, None), (4, 0.5), (5, 1 / 3)], "g int, x double")
+    plain = F.sum(F.col("x").cast("decimal(38,18)"))
+    for r in df.groupBy("g").agg(exact_sum("x", 6, 38, 18).alias("a"), plain.alias("b")).collect():
+        assert r.a == r.b
+
+    # half cents, where only the decimal text tells which way to round
+    prices = spark.range(-20_000, 20_000).select((F.col("id") / 1000).alias("price"), F.lit(1).alias("quantity"), F.lit(0.0).alias("discount"))
+    assert prices.where(~net_revenue().eqNullSafe(F.round("price", 2))).isEmpty()
+
+
 def test_more_purchases_are_sessionized_in_more_tasks(spark, monkeypatch):
     from tillroll.operators import sessions
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.sales import exact_mean, instant_as_ntz, ntz_as_instant, revenue_decimal
+from tillroll.functions.sales import instant_as_ntz, ntz_as_instant, revenue_decimal
 from tillroll.operators.enrich import enrich_broadcast
 from tillroll.operators.features import discount_filter, featured
 
@@ -29,7 +29,10 @@ def on_time(feed: DataFrame, lateness: str = "1 hour") -> DataFrame:
 
 def hourly_summary(feed: DataFrame, dim: DataFrame, lateness: str = "1 hour",
                    dim_bytes: int | None = None) -> DataFrame:
-    """Streaming sales summary per (hour of sale, category, region, tier)."""
+    """Streaming sales summary per (hour of sale, category, region, tier).
+
+    The sums are plain decimals: a running stream's checkpoint holds them in that form.
+    """
     rows = enrich_broadcast(discount_filter(featured(on_time(feed, lateness))), dim,
                             dim_bytes=dim_bytes)
     return (rows.withColumn("_event", ntz_as_instant("tx_ts"))
@@ -37,7 +40,7 @@ def hourly_summary(feed: DataFrame, dim: DataFrame, lateness: str = "1 hour",
             .groupBy(F.window("_event", "1 hour").alias("w"), "category", "region", "tier")
             .agg(F.count(F.lit(1)).alias("tx_count"),
                  F.sum(revenue_decimal()).cast("double").alias("total_revenue"),
-                 exact_mean("discount").alias("avg_discount"),
+                 (F.sum(F.col("discount").cast("decimal(38,18)")).cast("double") / F.count("discount")).alias("avg_discount"),
                  F.avg("quantity").alias("avg_quantity"))
             .select(instant_as_ntz(F.col("w.start")).alias("window_start"), "category", "region", "tier",
                     "tx_count", "total_revenue", "avg_discount", "avg_quantity"))
