@@ -7,7 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.enrich import MAX_BROADCAST_BYTES, enrich_broadcast, enrich_shuffle, hot_keys
-from tillroll.operators.ranking import rank_in_category, top_k_per_category
+from tillroll.operators.ranking import near_the_top, rank_in_category, top_k_per_category
 from tillroll.sources.schemas import CATEGORY_META
 
 
@@ -103,6 +103,22 @@ def test_sessions_of_a_busy_buyer_cross_chunks_exactly(spark):
     assert got == sorted(want)
 
 
+def test_only_rows_near_the_top_are_sorted(spark):
+    rows = spark.range(20_000).select(
+        F.when(F.col("id") % 4 > 0, F.concat(F.lit("c"), F.col("id") % 4)).alias("category"),
+        F.when(F.col("id") % 7 > 0, F.floor(F.col("id") / 8) / 4).alias("revenue"), "id")
+    few = spark.createDataFrame([("few", 1.0, -1), ("few", 1.0, -2), ("few", None, -3), ("none", None, -4)], rows.schema)
+    df = rows.unionByName(few)
+    assert near_the_top(df, 3, "category", "revenue").count() < 1000
+
+    groups = {}
+    for r in df.collect():
+        groups.setdefault(r.category, []).append((float("-inf") if r.revenue is None else r.revenue, r.id))
+    expected = {(i, 1 + sum(w > v for w, _ in g)) for g in groups.values() for v, i in g}
+    got = top_k_per_category(df, 3).collect()
+    assert {(r.id, r.rank_in_cat) for r in got} == {(i, rank) for i, rank in expected if rank <= 3}
+
+
 def test_sums_of_whole_units_equal_decimal_sums(spark):
     from tillroll.functions.sales import exact_sum, net_revenue
 
