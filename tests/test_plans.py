@@ -118,3 +118,17 @@ def test_cache_options_add_their_steps_and_leave_nothing_cached(spark, small):
     assert result.partitions is not None and result.partitions <= 2
     assert cached(spark) <= before
     assert result.summary.count() == result.stage_rows["5_groupby"]
+
+
+def test_summary_of_a_run_looks_up_sums(spark, small):
+    from tillroll.plans.executed import executed_nodes
+    from tillroll.plans.sales_job import SalesOptions, SalesRun
+
+    for broadcast in (False, True):
+        plans = []
+        with SalesRun(spark, pipeline.loader(small), SalesOptions(broadcast=broadcast),
+                      inspect=lambda summary, ranking: plans.append(executed_nodes(summary))) as run:
+            run.run()
+        names = [n.name for n in plans[0]]  # an operator comes before its inputs
+        join = next(i for i, n in enumerate(names) if n.endswith("Join"))
+        assert not any("Aggregate" in n for n in names[:join]) and "HashAggregate" in names[join:]
