@@ -5,7 +5,7 @@ from __future__ import annotations
 import gc
 import time
 
-from tillroll.llm.graph import stored
+from tillroll.llm.graph import link_members, stored
 
 
 def test_shuffle_files_of_stored_tables_do_not_add_up(spark):
@@ -23,3 +23,17 @@ def test_shuffle_files_of_stored_tables_do_not_add_up(spark):
     while files().size() >= left[0] + 4 * one and time.time() < until:
         time.sleep(0.2)
     assert files().size() < left[0] + 4 * one
+
+
+def test_nodes_that_are_all_alike_are_compared_once_each(spark):
+    compared = []
+
+    def alike(pairs):
+        compared.append(pairs.count())
+        return pairs
+
+    members = spark.range(60).selectExpr("id % 2 + 10 * (id % 3) bucket", "id node", "10L size").union(
+        spark.range(60).selectExpr("-1L", "id", "60L"))
+    groups = link_members(members, alike, "true")
+    assert {r.root for r in groups.collect()} == {0} and groups.count() == 59
+    assert sum(compared) == 59

@@ -116,6 +116,19 @@ def test_near_duplicates_match_all_pairs(docs, texts, nothing):
     assert near_dup.keep_one_of_each_group(nothing).columns == nothing.columns
 
 
+def test_bin_sizes_rule_out_only_sets_that_are_not_similar():
+    rng = np.random.default_rng(3)
+    for n in (5, 400, 100_000):
+        one = rng.integers(0, 2**64, n, np.uint64)
+        for share in (0.0, 0.5, 0.88, 0.9, 1.0):
+            other = np.concatenate([one[:int(n * share)], rng.integers(0, 2**64, n - int(n * share), np.uint64)])
+            bins = [np.frombuffer(near_dup.bin_sizes(x), np.uint8)[None] for x in (one, other)]
+            common = len(np.intersect1d(one, other))
+            possible = near_dup.may_be_similar(*bins, 80)[0]
+            assert possible or 100 * common < 80 * (2 * n - common)
+            assert not possible or share or n > 10_000
+
+
 def test_repeated_strings_match_a_count_of_all_windows(docs, texts, nothing):
     length = 60
     data = [(t or "").encode() for t in texts]
