@@ -141,6 +141,21 @@ def test_repeated_strings_match_a_count_of_all_windows(docs, texts, nothing):
     assert repeats.remove_repeats(nothing).count() == 0
 
 
+def test_only_windows_at_the_edge_of_a_repeat_are_counted_one_by_one(spark, monkeypatch):
+    text = " ".join(words(random.Random(6), 600))
+    rows = [(1, text, ""), (2, f"{text[:1500]}#{text[1501:]}", "")]
+    counted, count = [], repeats.window_hashes
+
+    def windows(*args):
+        counted.append(count(*args).count())
+        return count(*args)
+
+    monkeypatch.setattr(repeats, "window_hashes", windows)
+    found = by_id(repeats.remove_repeats(spark.createDataFrame(rows, DOCS), 400))
+    assert [len(found[i].removed) for i in (1, 2)] == [2, 2]
+    assert 0 < sum(counted) <= 8 * repeats.STEP
+
+
 def test_lines_repeated_exactly_or_nearly(spark, nothing):
     rng = random.Random(2)
     line, other = " ".join(words(rng, 60)), " ".join(words(rng, 40))
